@@ -68,7 +68,7 @@ def write_report_csv(report: DataFrame, path: str) -> str:
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """The written report file, one row per data line with `line_no` counted from 2 (after the header)."""
-    text = spark.read.option("wholetext", "true").option("pathGlobFilter", "*.csv").text(path)
+    text = spark.read.format("text").option("wholetext", "true").option("pathGlobFilter", "*.csv").load(path)
     lines = text.select(F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"))
     data = lines.where(F.col("pos") > 0).select(
         (F.col("pos") + 1).cast("bigint").alias("line_no"), F.split("line", ",", -1).alias("f")
