@@ -8,12 +8,17 @@ from pyspark.sql.types import StructType
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table `name` (`<base>/<name>.parquet`, a file or a folder of parts).
+    """Stream every file named `<name>.parquet` at or below `base`.
 
-    New files that appear are picked up by later micro-batches; progress is
-    kept in the query's checkpoint, so a restart continues where it stopped.
+    New files that appear (for example `<base>/<day>/<name>.parquet`) are
+    picked up by later micro-batches; progress is kept in the query's
+    checkpoint, so a restart continues where it stopped.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base)
