@@ -30,44 +30,72 @@ from meterworks.session import checkpoint_root
 
 
 def _partition_prefix(keys: list[str], weight: str):
-    """mapInPandas body: per sorted partition, weight of earlier rows of the same group."""
+    """mapInPandas body: per partition in its row order, weight of earlier rows of the same group.
+
+    Rows of one group are contiguous when the partition is sorted by the keys;
+    for unsorted partitions the running sum is still per group, in row order.
+    """
 
     def run(batches):
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
-        last_key = None
-        carry = 0
+        carry: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            w = pdf[weight].to_numpy(dtype=np.int64)
-            kf = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            key_rows = list(map(tuple, kf.itertuples(index=False, name=None)))
-            starts = np.ones(len(pdf), dtype=bool)
-            starts[1:] = [key_rows[i] != key_rows[i - 1] for i in range(1, len(key_rows))]
-            group_id = np.cumsum(starts) - 1
-            csum = np.cumsum(w)
-            start_idx = np.flatnonzero(starts)
-            before_start = csum[start_idx] - w[start_idx]
-            local = csum - w - before_start[group_id]
-            if last_key is not None and key_rows[0] == last_key:
-                local[group_id == 0] += carry
-            last_group = group_id[-1]
-            tail = int(w[group_id == last_group].sum())
-            if last_key is not None and key_rows[-1] == last_key and last_group == 0:
-                carry += tail
-            else:
-                carry = tail
-            last_key = key_rows[-1]
+            w = pdf[weight].astype("int64")
+            grouped = w.groupby([pdf[k] for k in keys], sort=False)
+            local = grouped.cumsum() - w
+            if carry:
+                start = pd.Series(list(zip(*[pdf[k] for k in keys]))).map(carry).fillna(0).astype("int64")
+                local = local + start.to_numpy()
+            totals = grouped.sum()
+            for key, total in totals.items():
+                key = key if isinstance(key, tuple) else (key,)
+                carry[key] = carry.get(key, 0) + int(total)
             out = pdf.copy()
             out["_pid"] = np.int32(pid)
-            out["_local_before"] = local.astype(np.int64)
+            out["_local_before"] = local.to_numpy(dtype=np.int64)
             yield out
 
     return run
 
 
+def _add_offsets(local: DataFrame, keys: list[str], weight: str) -> DataFrame:
+    """Join each row to the total weight of its group in earlier partitions."""
+    parts = local.groupBy("_pid", *keys).agg(F.sum(weight).alias("_part_total"))
+    by_pid = Window.partitionBy(*keys).orderBy("_pid")
+    parts = parts.select(
+        "_pid",
+        *keys,
+        F.coalesce(F.sum("_part_total").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_part_offset"),
+        F.sum("_part_total").over(Window.partitionBy(*keys)).alias("_group_total"),
+    )
+    out = local.join(parts, ["_pid", *keys])
+    out = out.withColumn("_before", (F.col("_part_offset") + F.col("_local_before")).cast("long"))
+    return out.drop("_pid", "_local_before", "_part_offset").withColumn("_group_total", F.col("_group_total").cast("long"))
+
+
+def number_in_input_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `_before`: the number of earlier rows of the same group in the input's own order.
+
+    Input order is partition order, then row order within a partition, so no
+    shuffle is needed: each task counts its rows per group, the per-partition
+    counts give each partition's offset, and a small join adds it. The
+    counted rows are checkpointed so partition numbers cannot change.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    rows = df.withColumn("_w", F.lit(1).cast("long"))
+    schema = StructType(
+        rows.schema.fields
+        + [StructField("_pid", IntegerType(), False), StructField("_local_before", LongType(), False)]
+    )
+    local = rows.mapInPandas(_partition_prefix(keys, "_w"), schema).checkpoint(eager=True)
+    return _add_offsets(local, keys, "_w").drop("_w")
+
+
 def rank_within_groups(df: DataFrame, keys: list[str], order: list[str], weight: str | None = None,
                        partitions: int | None = None) -> DataFrame:
     """Add `_before` (total weight of the group's rows ordered before this row) and `_group_total`.
@@ -88,18 +116,8 @@ def rank_within_groups(df: DataFrame, keys: list[str], order: list[str], weight:
         + [StructField("_pid", IntegerType(), False), StructField("_local_before", LongType(), False)]
     )
     local = ranged.mapInPandas(_partition_prefix(keys, weight), schema).checkpoint(eager=True)
-    parts = local.groupBy("_pid", *keys).agg(F.sum(weight).alias("_part_total"))
-    by_pid = Window.partitionBy(*keys).orderBy("_pid")
-    parts = parts.select(
-        "_pid",
-        *keys,
-        F.coalesce(F.sum("_part_total").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_part_offset"),
-        F.sum("_part_total").over(Window.partitionBy(*keys)).alias("_group_total"),
-    )
-    out = local.join(parts, ["_pid", *keys])
-    out = out.withColumn("_before", (F.col("_part_offset") + F.col("_local_before")).cast("long"))
-    drop = ["_pid", "_local_before", "_part_offset"] + (["_w"] if weight == "_w" else [])
-    return out.drop(*drop).withColumn("_group_total", F.col("_group_total").cast("long"))
+    out = _add_offsets(local, keys, weight)
+    return out.drop("_w") if weight == "_w" else out
 
 
 def _pct_name(p: float) -> str:

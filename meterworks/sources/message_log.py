@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.operators.ranking import rank_within_groups
+from meterworks.operators.ranking import number_in_input_order
 from meterworks.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
 N_PARTITIONS = 5
@@ -26,12 +26,12 @@ def key_partition(n_partitions: int = N_PARTITIONS):
 def assign_offsets(messages: DataFrame, n_partitions: int = N_PARTITIONS) -> DataFrame:
     """Envelope records from `(key, value, topic)` rows: partition by key hash, gap-free offsets.
 
-    Offsets follow input order within each topic partition. They are
-    computed with a range-partitioned running count, so one busy topic
-    partition is still numbered by many tasks.
+    Offsets follow input order within each topic partition. Every task
+    numbers its own rows and adds the counts of earlier tasks, so one busy
+    topic partition is still numbered by all tasks at once.
     """
-    rows = messages.withColumns({"partition": key_partition(n_partitions), "_seq": F.monotonically_increasing_id()})
-    ranked = rank_within_groups(rows, ["topic", "partition"], ["_seq"])
+    rows = messages.withColumn("partition", key_partition(n_partitions))
+    ranked = number_in_input_order(rows, ["topic", "partition"])
     return ranked.withColumns({"offset": F.col("_before"), "timestamp": F.current_timestamp()}).select(*ENVELOPE_COLUMNS)
 
 
