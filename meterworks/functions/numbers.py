@@ -16,15 +16,19 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 
+# ASCII whitespace, as number parsers accept around a number.
+_ASCII_WS = " \t\n\r\f\v"
+
+
 def strip_space(text: Column) -> Column:
-    """Remove leading and trailing whitespace (all of it, not only spaces)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing ASCII whitespace (spaces, tabs, line breaks)."""
+    return F.btrim(text, F.lit(_ASCII_WS))
 
 
 def finite_double(text: Column) -> Column:
     """The text as a double when it is a finite decimal number, else NULL."""
     parsed = strip_space(text).try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
 
 
 def strict_long(text: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.functions.binding import bind
 from meterworks.functions.numbers import finite_double, strict_int, strict_long
 
 FIELDS = ["id", "timestamp", "value", "property", "plug_id", "household_id", "house_id"]
@@ -63,25 +64,31 @@ def typed_fields(f: Column) -> dict[str, Column]:
     }
 
 
-def line_error(f: Column) -> Column:
+def line_error(n_fields: Column, typed: dict[str, Column]) -> Column:
     """The first failing check of a split line, or NULL for a good line."""
-    t = typed_fields(f)
-    ints_ok = t["property"].isNotNull() & t["plug_id"].isNotNull() & t["household_id"].isNotNull() & t["house_id"].isNotNull()
+    ints_ok = (
+        typed["property"].isNotNull() & typed["plug_id"].isNotNull()
+        & typed["household_id"].isNotNull() & typed["house_id"].isNotNull()
+    )
     return (
-        F.when(F.size(f) != 7, F.lit(REASON_FIELD_COUNT))
-        .when(t["value"].isNull(), F.lit(REASON_BAD_VALUE))
+        F.when(n_fields != 7, F.lit(REASON_FIELD_COUNT))
+        .when(typed["value"].isNull(), F.lit(REASON_BAD_VALUE))
         .when(~ints_ok, F.lit(REASON_BAD_INTEGER))
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their typed fields and `reason` (NULL when good)."""
+    """Lines with their typed fields and `reason` (NULL when good).
+
+    Each field is parsed once (bound per row) and the reason is read off the
+    parsed values, so a line costs one pass of the number checks.
+    """
     df = split_fields(lines)
     f = F.col("_f")
-    typed = typed_fields(f)
     good = F.size(f) == 7
-    cols = [F.when(good, c).alias(name) for name, c in typed.items()]
-    return df.select(*lines.columns, *cols, line_error(f).alias("reason"))
+    df = bind(df, {name: F.when(good, c) for name, c in typed_fields(f).items()})
+    typed = {name: F.col(name) for name in FIELDS}
+    return df.select(*lines.columns, *FIELDS, line_error(F.size("_f"), typed).alias("reason"))
 
 
 def parse_plug_lines(lines: DataFrame, on_error: str = "fail", quarantine_path: str | None = None) -> DataFrame:
