@@ -147,9 +147,10 @@ def label_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labels, skipped.unionByName(no_data)
 
 
-def labelled_timings(lines: DataFrame, column: str) -> DataFrame:
+def labelled_timings(lines: DataFrame, column: str, labels: DataFrame | None = None) -> DataFrame:
     """Finite values of a timing column with their file's experiment: `(experiment, value)`."""
-    labels, _ = label_files(lines)
+    if labels is None:
+        labels, _ = label_files(lines)
     return coerce_timings(lines, column).join(labels, "source_csv").select("experiment", "value")
 
 
@@ -164,10 +165,12 @@ def _per_experiment(labels: DataFrame, stats: DataFrame, count_name: str) -> Dat
     )
 
 
-def run_percentiles(lines: DataFrame, column: str = "mapreduce_s", count_name: str = "n") -> DataFrame:
+def run_percentiles(lines: DataFrame, column: str = "mapreduce_s", count_name: str = "n",
+                    labels: DataFrame | None = None) -> DataFrame:
     """Count and exact p50, p90, p95, p99 of a timing column per experiment (linear, position (n-1)p)."""
-    labels, _ = label_files(lines)
-    stats = exact_percentiles(labelled_timings(lines, column), ["experiment"], "value", PCTS, count_name)
+    if labels is None:
+        labels, _ = label_files(lines)
+    stats = exact_percentiles(labelled_timings(lines, column, labels), ["experiment"], "value", PCTS, count_name)
     return _per_experiment(labels, stats, count_name)
 
 
@@ -175,13 +178,15 @@ def approx_run_percentiles(lines: DataFrame, column: str = "iter_total_s", count
                            accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate percentiles of a timing column per experiment."""
     labels, _ = label_files(lines)
-    stats = approx_percentiles(labelled_timings(lines, column), ["experiment"], "value", PCTS, accuracy, count_name)
+    stats = approx_percentiles(labelled_timings(lines, column, labels), ["experiment"], "value", PCTS, accuracy,
+                               count_name)
     return _per_experiment(labels, stats, count_name)
 
 
 def run_ecdf(lines: DataFrame) -> DataFrame:
     """ECDF points per experiment and timing column: `(experiment, metric, rank, x, y)`."""
-    frames = [labelled_timings(lines, m).withColumn("metric", F.lit(m)) for m in TIMING_COLUMNS]
+    labels, _ = label_files(lines)
+    frames = [labelled_timings(lines, m, labels).withColumn("metric", F.lit(m)) for m in TIMING_COLUMNS]
     values = frames[0].unionByName(frames[1])
     return ecdf_points(values, ["experiment", "metric"], "value").select("experiment", "metric", "rank", "x", "y")
 
@@ -191,4 +196,4 @@ def iteration_time_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     labels, skipped = label_files(lines)
     kept = file_columns(lines).join(labels.select("source_csv"), "source_csv")
     require_timing_columns(kept)
-    return run_percentiles(lines, "iter_total_s", "n_iters"), skipped
+    return run_percentiles(lines, "iter_total_s", "n_iters", labels), skipped
