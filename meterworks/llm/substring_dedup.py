@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.words import Words, mix, runs_in_texts, sequence_hashes, slices, split_words
+from meterworks.llm.words import Words, mix, runs_in_texts, sequence_hashes, slices, split_words, whole_groups
 from meterworks.session import scratch_path
 
 WINDOW = 50
@@ -194,21 +194,8 @@ def _strings(part: pa.RecordBatch, text: np.ndarray, bucket: np.ndarray, start:
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word ranges whose windows also occur under a smaller id; the rows come sorted by bucket."""
-    held = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        rows = pa.Table.from_batches([batch])
-        if held is not None:
-            rows = pa.concat_tables([held, rows])
-        bucket = rows["bucket"].to_numpy()
-        ends = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
-        # The last bucket may go on in the next batch.
-        whole = int(ends[-1]) if len(ends) else 0
-        held = rows.slice(whole)
-        yield from _compare(rows.slice(0, whole), ends)
-    if held is not None:
-        yield from _compare(held, np.array([len(held)]))
+    for rows, ends in whole_groups(batches, "bucket"):
+        yield from _compare(rows, ends)
 
 
 def _compare(rows: pa.Table, ends: np.ndarray, block: int = 2000) -> Iterator[pa.RecordBatch]:

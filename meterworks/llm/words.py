@@ -104,12 +104,37 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     edge[offsets] = True
     begin = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
     end = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    values = (_LOWER[data] if lower else data).astype(np.uint64)
+    hashes = range_hashes(_LOWER[data] if lower else data, begin, end)
+    return Words(hashes, np.searchsorted(begin, offsets), begin, end, data)
+
+
+def range_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each range; equal bytes have equal hashes wherever they stand."""
+    values = data.astype(np.uint64)
     values += np.uint64(1)
-    values *= _table(_BASE, n)[:n]
+    values *= _table(_BASE, len(data))[: len(data)]
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
-    hashes = mix((total[end] - total[begin]) * _table(_BASE_INVERSE, n)[begin])
-    return Words(hashes, np.searchsorted(begin, offsets), begin, end, data)
+    return mix((total[end] - total[begin]) * _table(_BASE_INVERSE, len(data))[begin])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups, from batches sorted by ``key``, and where each group ends."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        if held is not None:
+            rows = pa.concat_tables([held, rows])
+        keys = rows[key].to_numpy()
+        ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        # The last group may go on in the next batch.
+        whole = int(ends[-1]) if len(ends) else 0
+        held = rows.slice(whole)
+        if whole:
+            yield rows.slice(0, whole), ends
+    if held is not None:
+        yield held, np.array([len(held)])
 
 
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
