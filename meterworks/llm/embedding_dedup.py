@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.llm.blocks import deal_blocks, roots, tasks
 from meterworks.llm.components import connected_components
 from meterworks.llm.vectors import matrix, usable
-from meterworks.llm.words import whole_groups
 from meterworks.session import scratch_path
 
 # Four codes of 64 x 64 directions. A cap holds the vectors whose cosine with its direction
@@ -19,7 +19,6 @@ from meterworks.session import scratch_path
 CODES = 4
 WORDS = 64
 CAP = 3.1
-BLOCK = 1000
 
 
 def near_duplicate_vectors(
@@ -49,18 +48,8 @@ def near_duplicate_vectors(
     good.mapInArrow(_decode, f"id {kind}, vector array<double>, label long, filters array<int>").write.parquet(path)
     held = spark.read.parquet(path).select("*", F.explode("filters").alias("filter"))
 
-    blocks = held.groupBy("label", "filter").agg(F.count("*").alias("n")).where("n > 1").select(
-        "label", "filter", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    # A vector in block b of k meets every block: it goes to the pairs (0, b) ... (b, k - 1).
-    own = F.pmod(F.xxhash64("id", "vector"), F.col("blocks")).cast("int")
-    members = held.join(blocks, ["label", "filter"]).withColumn("own", own)
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    task = F.xxhash64("label", "filter", F.least("own", "other"), F.greatest("own", "other"))
-    members = members.select(
-        "id", "vector", "filters", "filter", (F.col("own") <= F.col("other")).alias("left"),
-        (F.col("own") >= F.col("other")).alias("right"), task.alias("task"))
-    found = members.repartition("task").sortWithinPartitions("task").mapInArrow(
-        lambda batches: _compare(batches, cosine), f"id {kind}, links long, root {kind}")
+    found = deal_blocks(held, "label", "filter").select("id", "vector", "filters", "filter", "left", "right", "task")
+    found = found.mapInArrow(lambda batches: _compare(batches, cosine), f"id {kind}, links long, root {kind}")
     path = scratch_path(spark, "vector-links")
     found.write.parquet(path)
     found = spark.read.parquet(path)
@@ -128,31 +117,14 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    for rows, ends in whole_groups(batches, "task"):
-        ids, links, roots = [], [], []
-        for start, stop in zip([0, *ends[:-1]], ends, strict=True):
-            group = rows.slice(start, stop - start)
-            left, right = (group[side].to_numpy() for side in ("left", "right"))
-            if stop - start < 2 or not left.any() or not right.any():
-                continue
-            unit, own = _unit(matrix(group["vector"])), group["id"].to_numpy()
-            near = unit @ unit.T >= cosine
-            near &= own[:, None] != own
-            near &= (left[:, None] & right) | (right[:, None] & left)
-            if not left.all() or not right.all():
-                near &= left[:, None] != left  # two different blocks: pairs within each are found elsewhere
-            if not near.any():
-                continue
-            root = _components(near, own)
-            has = near.any(1)
-            ids.append(own[has])
-            links.append((near & ~_shared_before(group, has, near)).sum(1)[has])
-            roots.append(root[has])
-        if ids:
-            kind = rows.schema.field("id").type
+    for group, meet in tasks(batches):
+        unit, own = _unit(matrix(group["vector"])), group["id"].to_numpy()
+        near = (unit @ unit.T >= cosine) & meet
+        has = near.any(1)
+        if has.any():
+            links = (near & ~_shared_before(group, has, near)).sum(1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(ids), kind), pa.array(np.concatenate(links), pa.int64()),
-                 pa.array(np.concatenate(roots), kind)], ["id", "links", "root"])
+                [pa.array(x[has]) for x in (own, links, roots(near, own))], ["id", "links", "root"])
 
 
 def _shared_before(group: pa.Table, has: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -168,17 +140,3 @@ def _shared_before(group: pa.Table, has: np.ndarray, near: np.ndarray) -> np.nda
     member[row[before], column] = 1
     out[np.ix_(at, at)] = member @ member.T > 0
     return out
-
-
-def _components(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each vector reaches within the block."""
-    order = np.argsort(ids, kind="stable")
-    rank = np.empty(len(ids), np.int64)
-    rank[order] = np.arange(len(ids))
-    i, j = np.nonzero(near)
-    while True:
-        least = rank.copy()
-        np.minimum.at(least, i, rank[j])
-        if (least == rank).all():
-            return ids[order][rank]
-        rank = least

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.llm.blocks import deal_blocks, roots, tasks
 from meterworks.llm.components import connected_components
 from meterworks.llm.words import mix, runs_in_texts, sequence_hashes, slices, split_words
 from meterworks.session import scratch_path
@@ -33,13 +34,15 @@ def near_duplicate_groups(
     Documents with equal sets are first reduced to one, by a hash of the set. The others
     become candidates when they agree in one of 30 bands of 5 signature coordinates, which
     misses a pair at 0.8 about once in 150,000. Each bucket's members are first compared with
-    its smallest id. What that leaves in different components is then compared pair by pair,
-    so that no candidate is left out, yet a group of many copies is never paired up.
+    its smallest id. Documents in buckets that this leaves with several components are then
+    all compared with each other, in blocks of 1,000 sets, of which only links come out. So no
+    candidate is left out, and no group of copies is written out as pairs.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     path = scratch_path(spark, "signatures")
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, n long, s1 long, s2 long, bands array<long>"
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"id {kind}, n long, s1 long, s2 long, bands array<long>"
     texts.mapInArrow(lambda batches: _signatures(batches, width), schema).write.parquet(path)
     rows = spark.read.parquet(path)
 
@@ -58,18 +61,15 @@ def near_duplicate_groups(
     links = _confirmed(stars, found, width, percent).checkpoint()
     groups = connected_components(links, "a", "b")
 
-    # Buckets that still hold several components: compare across those, and only there.
+    # Buckets that still hold several components: documents that such buckets connect are an area.
     placed = shared.drop("lead").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
-    mixed = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
-    open_ = placed.join(mixed, "band").select("band", "id", "n", "group").checkpoint()
-    x, y = open_.alias("x"), open_.alias("y")
-    across = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"),
-                F.col("x.n").alias("n"), F.col("y.n").alias("m"))
-        .distinct().join(stars.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(_confirmed(across, found, width, percent))
+    mixed = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.min("id").alias("lead"))
+    mixed = placed.join(mixed.where("x < y"), "band").select("id", "lead").distinct()
+    areas = connected_components(mixed, "id", "lead").withColumnRenamed("component_id", "area")
+    sets_of = found.join(areas, "id").mapInArrow(
+        lambda batches: _sets(batches, width), f"id {kind}, area {kind}, shingles array<long>")
+    across = deal_blocks(sets_of, "area").select("id", "shingles", "left", "right", "task")
+    links = links.unionByName(across.mapInArrow(lambda batches: _alike(batches, percent), f"a {kind}, b {kind}"))
     groups = connected_components(links, "a", "b")
 
     placed = sets.select("n", "s1", "s2", "id").join(groups, "id", "left").select(
@@ -156,6 +156,40 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                 ["id", "n", "s1", "s2", "bands"])
 
 
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in slices(batch.column("text")):
+            part = batch.slice(start, stop - start)
+            hashes, owner = _shingles(part.column("text"), width)
+            offsets = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("area"), sets], ["id", "area", "shingles"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch], percent: int, columns: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Links of each task's sets to the smallest id that they reach there."""
+    for task, meet in tasks(batches):
+        sets, own = task["shingles"].combine_chunks(), task["id"].to_numpy()
+        size = sets.value_lengths().to_numpy()
+        _, shingle, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = np.cumsum(times > 1) - 1
+        row, column = (x[times[shingle] > 1] for x in (np.repeat(np.arange(len(own)), size), common[shingle]))
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        both = np.zeros((len(own), len(own)), np.float32)
+        # A stretch of shingles at a time, as very long texts may share millions.
+        for start in range(0, (times > 1).sum(), columns):
+            a, b = np.searchsorted(column, (start, start + columns))
+            has = np.zeros((len(own), columns), np.float32)
+            has[row[a:b], column[a:b] - start] = 1
+            both += has @ has.T
+        near = (100 * both >= percent * (size[:, None] + size - both)) & meet
+        root = roots(near, own)
+        linked = root != own
+        if linked.any():
+            yield pa.RecordBatch.from_arrays([pa.array(root[linked]), pa.array(own[linked])], ["a", "b"])
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b; with set sizes n, m) whose full sets are similar enough."""
     pairs = pairs.where(f"100 * least(n, m) >= {int(percent)} * greatest(n, m)").select("a", "b")

@@ -64,18 +64,17 @@ def deduplicate_substrings(
         F.collect_list(F.when(~F.col("crowded"), F.col("seed"))).alias("seeds"),
         F.collect_list(F.when(F.col("crowded"), F.col("seed"))).alias("crowded"))
     packed = texts.join(wanted, ["id", "key"]).mapInArrow(
-        _pack, f"bucket long, id {kind}, key long, start int, packed binary, other long")
+        _pack, f"bucket long, id {kind}, key long, start int, stop int, packed binary, other long")
     path = scratch_path(spark, "packed-windows")
     packed.write.parquet(path)
     packed = spark.read.parquet(path)
 
     spans = f"id {kind}, key long, start int, stop int"
-    found = packed.where("packed is not null").drop("other").repartition("bucket").sortWithinPartitions("bucket")
+    found = packed.where("packed is not null").drop("other", "stop").repartition("bucket").sortWithinPartitions("bucket")
     found = found.mapInArrow(_repeated, spans)
-    single = packed.where("packed is null").select("bucket", "other", "id", "key", "start")
+    single = packed.where("packed is null").select("bucket", "other", "id", "key", "start", "stop")
     least = single.groupBy("bucket", "other").agg(F.min("id").alias("first"))
-    single = single.join(least, ["bucket", "other"]).where("id > first").select(
-        "id", "key", "start", (F.col("start") + WINDOW).alias("stop"))
+    single = single.join(least, ["bucket", "other"]).where("id > first").select("id", "key", "start", "stop")
     covered = copies.unionByName(found).unionByName(single).groupBy("id", "key").agg(
         F.collect_list("start").alias("start"), F.collect_list("stop").alias("stop"))
 
@@ -171,7 +170,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = np.arange(offsets[-1]) + np.repeat(at - offsets[:-1], size)
             packed = pa.Array.from_buffers(pa.binary(), len(at), [
                 None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(words.hashes[flat].tobytes())])
-            yield _strings(part, text, seeds[own], at - words.first[text], packed, np.zeros(len(at), np.uint64))
+            at -= words.first[text]
+            yield _strings(part, text, seeds[own], at, at + size, packed, np.zeros(len(at), np.uint64))
 
             own = _among(owner, seeds, part.column("crowded"))
             size = n[own]
@@ -180,16 +180,22 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(owner[own], size)
             one = sequence_hashes(words.hashes, WINDOW)
             two = sequence_hashes(mix(words.hashes ^ np.uint64(0xD6E8FEB86659FD93)), WINDOW)
-            yield _strings(part, text, one[at], at - words.first[text], pa.nulls(len(at), pa.binary()), two[at])
+            # A word said a thousand times gives equal windows in a row, which are one range.
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(at) != 1) | (np.diff(text) != 0) | (one[at[1:]] != one[at[:-1]]) | (two[at[1:]] != two[at[:-1]])
+            last = at[np.append(np.flatnonzero(new)[1:], len(at)) - 1] if len(at) else at
+            at, text = at[new], text[new]
+            yield _strings(part, text, one[at], at - words.first[text], last + WINDOW - words.first[text],
+                           pa.nulls(len(at), pa.binary()), two[at])
 
 
-def _strings(part: pa.RecordBatch, text: np.ndarray, bucket: np.ndarray, start: np.ndarray, packed: pa.Array,
-             other: np.ndarray) -> pa.RecordBatch:
+def _strings(part: pa.RecordBatch, text: np.ndarray, bucket: np.ndarray, start: np.ndarray, stop: np.ndarray,
+             packed: pa.Array, other: np.ndarray) -> pa.RecordBatch:
     text = pa.array(text)
     return pa.RecordBatch.from_arrays(
         [_longs(bucket), part.column("id").take(text), part.column("key").take(text),
-         pa.array(start.astype(np.int32)), packed, _longs(other)],
-        ["bucket", "id", "key", "start", "packed", "other"])
+         pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), packed, _longs(other)],
+        ["bucket", "id", "key", "start", "stop", "packed", "other"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
