@@ -14,9 +14,9 @@ from meterworks.llm.components import connected_components
 from meterworks.llm.vectors import matrix, usable
 from meterworks.session import scratch_path
 
-# Four codes of 64 x 64 directions. A cap holds the vectors whose cosine with its direction
-# is over CAP / sqrt(dimensions), about one in a thousand, so a vector lies in about 16.
-CODES = 4
+# Six codes of 64 x 64 directions. A cap holds the vectors whose cosine with its direction
+# is over CAP / sqrt(dimensions), about one in a thousand, so a vector lies in about 24.
+CODES = 6
 WORDS = 64
 CAP = 3.1
 
@@ -34,7 +34,7 @@ def near_duplicate_vectors(
     compared. Rows that repeat an id are one point: links between them don't count.
 
     Each vector is decoded to all filter directions whose cap holds it. Two vectors are
-    compared where they share a filter, which pairs at 0.93 miss less than once in a hundred.
+    compared where they share a filter, which pairs right at 0.93 miss about once in a hundred.
     A pair that shares several is counted in the first only. Filters with over 1,000 vectors
     are split into blocks that are compared two by two; a block sends on counts and one link
     per vector to its component there, never its pairs.
