@@ -6,17 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """Shift a timestamp so that formatting it in the session time zone shows UTC."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
 def utc_iso_text(ts: Column) -> Column:
-    """`YYYY-MM-DDTHH:MM:SS.ffffffZ` in UTC, the fraction left out when it is zero."""
-    shifted = utc_wall_clock(ts)
-    whole = F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    fractional = F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    return F.when(F.pmod(F.unix_micros(ts), F.lit(1_000_000)) == 0, whole).otherwise(fractional)
+    """`YYYY-MM-DDTHH:MM:SS.ffffffZ` in UTC, the fraction left out when it is zero.
+
+    Counts from the epoch in time without a zone, so the session's zone and its
+    clock changes have no part in it.
+    """
+    micros = F.unix_micros(ts)
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
+    whole = F.translate(F.substring(utc.cast("string"), 1, 19), " ", "T")
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    text = F.when(fraction == 0, "").otherwise(F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0")))
+    return F.concat(whole, text, F.lit("Z"))
 
 
 def arrival_id(ts: Column, *parts: Column) -> Column:

@@ -125,8 +125,8 @@ def request_documents(requests: DataFrame, n: int = 5, prefix: str = "readings_s
             "_id": arrival_id(
                 F.col("received_at"),
                 F.lit("http"),
-                F.lpad(F.col("request_id").cast("string"), 12, "0"),
-                F.lpad(F.col("pos").cast("string"), 5, "0"),
+                F.lpad(F.col("request_id").cast("string"), 19, "0"),
+                F.lpad(F.col("pos").cast("string"), 10, "0"),
             ),
             "ingest_ts": F.col("received_at"),
             "shard": shard_for([F.col("request_id"), F.col("pos")], names),

@@ -121,8 +121,8 @@ def label_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(labels, skipped): each file's experiment label from its first data row.
 
     Present configuration columns give M<n>, R<n>, E<n> (n truncated to an
-    integer) joined by `_`; none gives `exp`. A present cell that is empty or
-    not a number leaves the file out; `skipped` lists such files with a reason.
+    integer) joined by `_`; none gives `exp`. A present cell that is empty, not
+    a number or of more than 38 digits leaves the file out; `skipped` lists such files with a reason.
     """
     df = with_headers(lines)
     first = df.groupBy("source_csv").agg(F.min_by(F.struct("names", "cells"), F.col("line_no")).alias("r"))
@@ -132,8 +132,9 @@ def label_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     for long, short, letter in CONFIG_COLUMNS:
         present = column_index(names, long, short) > 0
         num = finite_double(cell(names, cells, long, short))
-        bad = bad | (present & num.isNull())
-        parts.append(F.when(present & num.isNotNull(), F.concat(F.lit(letter), num.cast("long").cast("string"))))
+        whole = (num - num % 1).try_cast("decimal(38,0)")
+        bad = bad | (present & whole.isNull())
+        parts.append(F.when(present & whole.isNotNull(), F.concat(F.lit(letter), whole.cast("string"))))
     label = F.concat_ws("_", *parts)
     labelled = first.select("source_csv", F.when(label == "", F.lit("exp")).otherwise(label).alias("experiment"),
                             bad.alias("_bad"))

@@ -19,15 +19,20 @@ def plug_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, LINES_TABLE)
 
 
-def parse_plug_lines(spark: SparkSession, base: str, on_error: str = "quarantine",
+def parse_plug_lines(spark: SparkSession, base: str, on_error: str = "fail",
                      quarantine_location: str | None = None) -> DataFrame:
     """Typed readings of the good lines; bad lines fail the job or go to a quarantine table."""
     quarantine = quarantine_location or (scratch_path(spark, "quarantine") if on_error == "quarantine" else None)
     return parse_lines(plug_lines(spark, base), on_error, quarantine)
 
 
+def parse_good_plug_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Typed readings of the good lines, with the bad ones set aside in a quarantine table."""
+    return parse_plug_lines(spark, base, "quarantine")
+
+
 def tag_provenance(spark: SparkSession, base: str, device_id: str = "gw-replay", source: str = "csv-replay") -> DataFrame:
-    readings = parse_plug_lines(spark, base)
+    readings = parse_plug_lines(spark, base, "quarantine")
     return P.tag_provenance(readings, device_id, source).select("file_name", "line_no", "id", "device_id", "source")
 
 
@@ -43,7 +48,7 @@ def plug_messages(readings: DataFrame, device_id: str, source: str, topic_mode:
 
 
 def plug_csv_load(spark: SparkSession, base: str, device_id: str = "gw-replay", source: str = "csv-replay",
-                  topic_mode: str = "shared", topic: str = "telemetry", on_error: str = "quarantine",
+                  topic_mode: str = "shared", topic: str = "telemetry", on_error: str = "fail",
                   log_location: str | None = None, quarantine_location: str | None = None) -> DataFrame:
     """Validate plug lines, publish one keyed JSON message per good line, return the published rows."""
     readings = parse_plug_lines(spark, base, on_error, quarantine_location)
@@ -55,6 +60,11 @@ def plug_csv_load(spark: SparkSession, base: str, device_id: str = "gw-replay",
     return messages.select(*PLUG_OUTPUT)
 
 
+def load_good_plug_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The plug CSV load with bad lines set aside in a quarantine table."""
+    return plug_csv_load(spark, base, on_error="quarantine")
+
+
 def publish_messages(spark: SparkSession, base: str, topic: str = "telemetry", log_location: str | None = None,
                      compression: str | None = "zstd") -> DataFrame:
     """Publish sensor readings keyed by sensor type on one topic and read the log back."""

@@ -32,9 +32,14 @@ def ingest_counts(spark: SparkSession, base: str) -> DataFrame:
     return R.ingest_counts(ingest_requests(spark, base))
 
 
-def http_ingest(spark: SparkSession, base: str, store_location: str | None = None) -> DataFrame:
-    """Store every document the routes accept; returns one row per stored document."""
+def http_ingest(spark: SparkSession, base: str, store_location: str | None = None,
+                responses_location: str | None = None) -> DataFrame:
+    """Store every document the routes accept, and write each request's status and stored count.
+
+    Returns one row per stored document.
+    """
     store_location = store_location or scratch_path(spark, "store")
     docs = R.request_documents(ingest_requests(spark, base))
     write_shards(stored_documents(docs), store_location)
+    ingest_counts(spark, base).write.mode("append").parquet(responses_location or scratch_path(spark, "responses"))
     return R.document_view(docs, "request_id", "pos", "shard").select("request_id", "pos", "sensor_type", "ts", "shard")

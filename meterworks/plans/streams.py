@@ -50,7 +50,7 @@ def stream_shard_counts(spark: SparkSession, base: str, work_dir: str | None = N
     return A.shard_counts_result(spark, f"{work_dir}/out")
 
 
-def hourly_load_stream(spark: SparkSession, base: str, work_dir: str | None = None, lateness: str = "3 hours",
+def hourly_load_stream(spark: SparkSession, base: str, work_dir: str | None = None, lateness: str = "10 minutes",
                        max_files: int | None = None) -> DataFrame:
     work_dir = work_dir or scratch_path(spark, "stream-hourly")
     lines = stream_table(spark, base, "plug_lines", PLUG_LINE, max_files)

@@ -58,27 +58,30 @@ def shard_counts_result(spark: SparkSession, out_path: str) -> DataFrame:
     return current_state(spark, out_path, ["shard"]).select("shard", F.col("docs").cast("bigint"))
 
 
-def hourly_load_stream(lines: DataFrame, out_path: str, checkpoint: str, lateness: str = "3 hours",
+def hourly_load_stream(lines: DataFrame, out_path: str, checkpoint: str, lateness: str = "10 minutes",
                        available_now: bool = True):
     """Start the mean load per house and clock hour by the readings' own timestamps.
 
-    The watermark trails the largest timestamp seen by `lateness`; hours
-    older than that can receive no more lines, so their state is dropped.
-    Lines within `lateness` of the newest reading still count in their hour.
+    Every reading counts in its hour, however late its line arrives. State is
+    kept per minute of arrival and dropped `lateness` after that, as no more
+    lines can arrive then; reading the result adds up these parts of an hour.
     """
     readings = good_plug_readings(lines).where(F.col("property") == LOAD)
     readings = readings.withColumn("event_time", F.timestamp_seconds(strict_long(F.col("timestamp"))))
-    readings = readings.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    agg = readings.groupBy("house_id", F.window("event_time", "1 hour").alias("w")).agg(
+    readings = readings.where(F.col("event_time").isNotNull())
+    readings = readings.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", lateness)
+    hour = F.date_trunc("hour", "event_time").alias("window_start")
+    agg = readings.groupBy("house_id", hour, F.window("arrived", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("load_sum")
     )
-    agg = agg.select("house_id", F.col("w.start").alias("window_start"), "n", "load_sum")
+    agg = agg.select("house_id", "window_start", F.col("w.start").alias("arrived"), "n", "load_sum")
     return _start(agg, out_path, checkpoint, available_now)
 
 
 def hourly_load_result(spark: SparkSession, out_path: str) -> DataFrame:
-    state = current_state(spark, out_path, ["house_id", "window_start"])
-    return state.select("house_id", "window_start", F.col("n").cast("bigint"),
+    parts = current_state(spark, out_path, ["house_id", "window_start", "arrived"])
+    hours = parts.groupBy("house_id", "window_start").agg(F.sum("n").alias("n"), F.sum("load_sum").alias("load_sum"))
+    return hours.select("house_id", "window_start", F.col("n").cast("bigint"),
                         (F.col("load_sum") / F.col("n")).alias("avg_load"))
 
 

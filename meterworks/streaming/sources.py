@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Files that arrive late keep their old times; by default those over a week old are passed over.
+MAX_FILE_AGE = "36500d"
+
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,6 +21,7 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}.parquet")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -27,7 +31,7 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
 def stream_folder(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
                   fmt: str = "parquet") -> DataFrame:
     """Stream every file that lands in a folder."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -71,3 +71,17 @@ def test_counts_match_stored_documents(spark, sf001):
 
     inserted = ingest_counts(spark, sf001).groupBy().sum("inserted").first()[0]
     assert R.request_documents(ingest_requests(spark, sf001)).count() == inserted
+
+
+def test_utc_text_ignores_the_session_zone(spark):
+    from meterworks.functions.times import utc_iso_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    instants = ["2026-03-08T02:30:00Z", "2026-11-01T05:30:00Z", "2026-11-01T06:30:00.000250Z"]
+    try:
+        for session_zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            df = spark.createDataFrame([(t,) for t in instants], "t string")
+            assert [r[0] for r in df.select(utc_iso_text(df.t.cast("timestamp"))).collect()] == instants
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -88,3 +88,14 @@ def test_report_csv_round_trip(spark, lines, tmp_path):
     back = read_report_csv(spark, path).orderBy("line_no").collect()
     assert [r.experiment for r in back] == ["M10_R2_E5", "M50", "exp"]
     assert [r.line_no for r in back] == [2, 3, 4]
+
+
+def test_label_cells_of_any_size(spark):
+    from meterworks.operators.run_logs import label_files
+
+    rows = [(f, n, line) for f, cell in (("a", "1e30"), ("b", "1e300"), ("c", "4.9"))
+            for n, line in ((1, "maps,iter_total_s"), (2, f"{cell},1.5"))]
+    labels, skipped = label_files(spark.createDataFrame(rows, "source_csv string, line_no long, line string"))
+    assert {r.source_csv: r.experiment for r in labels.collect()}["c"] == "M4"
+    assert {r.source_csv for r in labels.collect()} == {"a", "c"}
+    assert [r.source_csv for r in skipped.collect()] == ["b"]

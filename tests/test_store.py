@@ -88,6 +88,19 @@ def test_stored_documents_from_messages(spark, sf0001):
     plug = stored.where("house_id IS NOT NULL").first()
     assert plug.sensorType == f"{plug.house_id}-{plug.household_id}-{plug.plug_id}"
     # A redelivered record is the same record: it keeps the same _id (and shard).
-    identities = envelopes(spark, sf0001).select("topic", "partition", "offset").distinct().count()
-    assert stored.select("_id").distinct().count() <= identities
+    accepted = normalize_messages(envelopes(spark, sf0001)).where("accepted")
+    identities = accepted.select("topic", "partition", "offset", "timestamp").distinct().count()
+    assert stored.select("_id").distinct().count() == identities
     assert stored.select("_id", "shard").distinct().count() == stored.select("_id").distinct().count()
+
+
+def test_ids_stay_distinct_and_ordered_at_any_width(spark, sf0001):
+    from meterworks.operators.documents import normalize_messages
+    from meterworks.plans.messages import envelopes, to_store_rows
+
+    row = envelopes(spark, sf0001).where("value IS NOT NULL AND key IS NOT NULL").limit(1)
+    places = [(p, o) for p in (10, 100, 101) for o in (7, 10**12, 10**12 + 1)]
+    rows = row.drop("partition", "offset").crossJoin(spark.createDataFrame(places, "partition int, offset long"))
+    stored = to_store_rows(normalize_messages(rows)).select("_id", "partition", "offset").orderBy("_id").collect()
+    assert [(r.partition, r.offset) for r in stored] == places
+    assert len({r._id for r in stored}) == len(places)

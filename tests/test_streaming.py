@@ -95,10 +95,10 @@ def test_csv_stream_and_hourly_load(spark, sf001, staged, tmp_path):
     live, release = staged("plug_lines")
     w1, w2 = str(tmp_path / "csv"), str(tmp_path / "hourly")
     streams.plug_csv_stream(spark, live, w1, max_files=1)
-    streams.hourly_load_stream(spark, live, w2, lateness="30 days")
+    streams.hourly_load_stream(spark, live, w2)
     release()
     out = streams.plug_csv_stream(spark, live, w1, max_files=1)
-    batch = plug_csv_load(spark, sf001, log_location=str(tmp_path / "log"), quarantine_location=str(tmp_path / "q"))
+    batch = plug_csv_load(spark, sf001, on_error="quarantine", log_location=str(tmp_path / "log"), quarantine_location=str(tmp_path / "q"))
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
-    hourly = streams.hourly_load_stream(spark, live, w2, lateness="30 days")
+    hourly = streams.hourly_load_stream(spark, live, w2)
     assert hourly.groupBy().sum("n").first()[0] == batch.where("property = 1").count()
