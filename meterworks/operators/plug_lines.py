@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from pyspark.sql.window import Window
 
 from meterworks.functions.numbers import strict_long
-from meterworks.sources.plug_csv import good_plug_readings, split_fields
+from meterworks.sources.plug_csv import classify_lines, split_fields, strip_cr
 
 PLUG = ["house_id", "household_id", "plug_id"]
 
@@ -65,14 +65,40 @@ _SLICE_SCHEMA = StructType(
 
 
 def _slice_summaries(batches):
-    """Per task: for each plug slice, count, restarts, work used, and first and last value."""
+    """Per task: for each plug slice, count, restarts, work used, and first and last value.
+
+    Only one batch is held at a time; the last plug's summary is carried into the next.
+    """
     from pyspark import TaskContext
 
     pid = TaskContext.get().partitionId()
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    held = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        part = _batch_summaries(pdf, pid)
+        if held is not None:
+            if all(held.at[0, c] == part.at[0, c] for c in PLUG):
+                _prepend(part, held)
+            else:
+                yield held
+        yield part.iloc[:-1]
+        held = part.iloc[-1:].reset_index(drop=True)
+    if held is not None:
+        yield held
+
+
+def _prepend(part: pd.DataFrame, held: pd.DataFrame) -> None:
+    """Add the earlier readings of the plug that `part` begins with."""
+    before, after = held.at[0, "last_value"], part.at[0, "first_value"]
+    part.at[0, "n"] += held.at[0, "n"]
+    part.at[0, "resets"] += held.at[0, "resets"] + int(after < before)
+    part.at[0, "work"] += held.at[0, "work"] + (after if after < before else after - before)
+    part.at[0, "first_value"] = held.at[0, "first_value"]
+
+
+def _batch_summaries(pdf: pd.DataFrame, pid: int) -> pd.DataFrame:
+    """One row for each plug of a batch in (plug, time) order."""
     key = pdf[PLUG].to_numpy()
     v = pdf["value"].to_numpy(dtype=np.float64)
     same_plug = np.zeros(len(pdf), dtype=bool)
@@ -84,7 +110,7 @@ def _slice_summaries(batches):
     gid = np.cumsum(starts) - 1
     first_idx = np.flatnonzero(starts)
     last_idx = np.r_[first_idx[1:] - 1, len(pdf) - 1]
-    out = pd.DataFrame(
+    return pd.DataFrame(
         {
             "_pid": np.int32(pid),
             "house_id": pdf["house_id"].to_numpy()[first_idx],
@@ -97,7 +123,6 @@ def _slice_summaries(batches):
             "last_value": v[last_idx],
         }
     )
-    yield out
 
 
 def counter_resets(readings: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -107,9 +132,8 @@ def counter_resets(readings: DataFrame, partitions: int | None = None) -> DataFr
     is smaller is a restart and contributes the later value (counting from 0);
     otherwise the pair contributes the increase.
 
-    A task holds one contiguous slice of the (plug, time) order in memory;
-    with P range partitions a slice is about 1/P of the input, so P should
-    grow with the data (it defaults to `spark.sql.shuffle.partitions`).
+    A task reads one contiguous slice of the (plug, time) order, a batch at a
+    time; `partitions` defaults to `spark.sql.shuffle.partitions`.
     """
     spark = readings.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -133,7 +157,8 @@ def counter_resets(readings: DataFrame, partitions: int | None = None) -> DataFr
 
 def work_counter_resets(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Counter restarts per plug from good plug lines of property 0; identical lines count once."""
-    unique = lines.withColumn("_text", F.regexp_replace("line", "\r\\z", "")).dropDuplicates(["_text"]).drop("_text")
-    readings = good_plug_readings(unique).where(F.col("property") == 0)
+    readings = classify_lines(lines).where(F.col("reason").isNull() & (F.col("property") == 0))
     readings = readings.withColumn("timestamp", strict_long(F.col("timestamp"))).where(F.col("timestamp").isNotNull())
-    return counter_resets(readings, partitions)
+    # The other columns follow from the text, so this keeps one row for each text.
+    unique = readings.select(strip_cr(F.col("line")).alias("text"), *PLUG, "timestamp", "value").distinct()
+    return counter_resets(unique, partitions)

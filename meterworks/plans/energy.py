@@ -123,6 +123,8 @@ def save_results(spark: SparkSession, base: str, mode: str = "append", location:
 
 AVG_TABLE = "avg_load_per_plug"
 HOUSE_TABLE = "total_work_per_house"
+TIMINGS_TABLE = "run_timings"
+TIMINGS_SCHEMA = "run int, read_s double, avg_load_s double, total_work_s double"
 
 
 def run_energy_job(readings: DataFrame, out_location: str, mode: str = "append") -> tuple[DataFrame, dict]:
@@ -155,18 +157,17 @@ def energy_job(spark: SparkSession, base: str, shards: list[str] | None = None,
     return summary
 
 
-def energy_job_iterations(spark: SparkSession, base: str, runs: int = 3, out_location: str | None = None,
-                          timings: list | None = None) -> DataFrame:
+def energy_job_iterations(spark: SparkSession, base: str, runs: int = 3, out_location: str | None = None) -> DataFrame:
     """Run the energy job `runs` times in append mode; returns the accumulated mean-load table.
 
-    Each run's timings are appended to `timings` when a list is given.
+    The seconds that each run took are appended to the table `run_timings` beside the results.
     """
     out_location = out_location or scratch_path(spark, "energy-runs")
     readings = union_shards(stored_docs(spark, base), DEFAULT_SHARDS)
-    for i in range(runs):
-        _, t = run_energy_job(readings, out_location, "append")
-        if timings is not None:
-            timings.append({"run": i + 1, **t})
+    for run in range(1, runs + 1):
+        _, seconds = run_energy_job(readings, out_location, "append")
+        timing = spark.createDataFrame([{"run": run, **seconds}], TIMINGS_SCHEMA)
+        write_results(timing, out_location, TIMINGS_TABLE, "append")
     return spark.read.parquet(f"{out_location}/{AVG_TABLE}")
 
 

@@ -39,7 +39,7 @@ def stream_avg_load_per_plug(spark: SparkSession, base: str, work_dir: str | Non
 def stream_work_per_house(spark: SparkSession, base: str, work_dir: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     work_dir = work_dir or scratch_path(spark, "stream-work")
-    run_to_completion(A.plug_extremes_stream(_docs(spark, base, max_files), f"{work_dir}/out", f"{work_dir}/cp"))
+    run_to_completion(A.work_per_house_stream(_docs(spark, base, max_files), f"{work_dir}/out", f"{work_dir}/cp"))
     return A.work_per_house_result(spark, f"{work_dir}/out")
 
 

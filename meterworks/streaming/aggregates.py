@@ -15,11 +15,11 @@ from meterworks.sources.plug_csv import good_plug_readings
 from meterworks.functions.numbers import strict_long
 from meterworks.streaming.changelog import changelog_writer, current_state, run_to_completion
 
+HOUR_PART = ["house_id", "window_start", "arrived"]
 
-def _start(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        changelog_writer(out_path)
-    )
+
+def _start(agg: DataFrame, write, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
@@ -28,7 +28,7 @@ def avg_load_per_plug_stream(docs: DataFrame, out_path: str, checkpoint: str, av
     """Start the running mean load per plug; returns the streaming query."""
     load = select_measurements(docs, LOAD)
     agg = load.groupBy(*PLUG).agg(F.sum("value").alias("load_sum"), F.count(F.lit(1)).alias("load_n"))
-    return _start(agg, out_path, checkpoint, available_now)
+    return _start(agg, changelog_writer(out_path, PLUG), checkpoint, available_now)
 
 
 def avg_load_per_plug_result(spark: SparkSession, out_path: str) -> DataFrame:
@@ -36,22 +36,34 @@ def avg_load_per_plug_result(spark: SparkSession, out_path: str) -> DataFrame:
     return state.select(*PLUG, (F.col("load_sum") / F.col("load_n")).alias("avg_load"))
 
 
-def plug_extremes_stream(docs: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Start the running per-plug work extremes; returns the streaming query."""
+def work_per_house_stream(docs: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Start the running work per house; returns the streaming query.
+
+    The extremes are kept per plug, below `<out_path>/plugs`. After every batch
+    the houses that have an updated plug are published with their new total,
+    below `<out_path>/houses`.
+    """
+    plugs, houses = f"{out_path}/plugs", f"{out_path}/houses"
+
+    def publish_houses(spark: SparkSession, batch_id: int) -> None:
+        updated = spark.read.parquet(f"{plugs}/_batch={batch_id}").select("house_id").distinct()
+        state = current_state(spark, plugs, PLUG).join(updated, "house_id", "left_semi")
+        totals = state.groupBy("house_id").agg(F.sum(F.col("work_max") - F.col("work_min")).alias("total_work_Wh"))
+        totals.write.mode("overwrite").parquet(f"{houses}/_batch={batch_id}")
+
     work = select_measurements(docs, WORK)
     agg = work.groupBy(*PLUG).agg(F.min("value").alias("work_min"), F.max("value").alias("work_max"))
-    return _start(agg, out_path, checkpoint, available_now)
+    return _start(agg, changelog_writer(plugs, PLUG, publish_houses), checkpoint, available_now)
 
 
 def work_per_house_result(spark: SparkSession, out_path: str) -> DataFrame:
-    state = current_state(spark, out_path, PLUG)
-    return state.groupBy("house_id").agg(F.sum(F.col("work_max") - F.col("work_min")).alias("total_work_Wh"))
+    return current_state(spark, f"{out_path}/houses", ["house_id"])
 
 
 def shard_counts_stream(docs: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Start the running document count per collection."""
     agg = docs.groupBy("shard").agg(F.count(F.lit(1)).alias("docs"))
-    return _start(agg, out_path, checkpoint, available_now)
+    return _start(agg, changelog_writer(out_path, ["shard"]), checkpoint, available_now)
 
 
 def shard_counts_result(spark: SparkSession, out_path: str) -> DataFrame:
@@ -75,11 +87,11 @@ def hourly_load_stream(lines: DataFrame, out_path: str, checkpoint: str, latenes
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("load_sum")
     )
     agg = agg.select("house_id", "window_start", F.col("w.start").alias("arrived"), "n", "load_sum")
-    return _start(agg, out_path, checkpoint, available_now)
+    return _start(agg, changelog_writer(out_path, HOUR_PART), checkpoint, available_now)
 
 
 def hourly_load_result(spark: SparkSession, out_path: str) -> DataFrame:
-    parts = current_state(spark, out_path, ["house_id", "window_start", "arrived"])
+    parts = current_state(spark, out_path, HOUR_PART)
     hours = parts.groupBy("house_id", "window_start").agg(F.sum("n").alias("n"), F.sum("load_sum").alias("load_sum"))
     return hours.select("house_id", "window_start", F.col("n").cast("bigint"),
                         (F.col("load_sum") / F.col("n")).alias("avg_load"))
@@ -88,7 +100,7 @@ def hourly_load_result(spark: SparkSession, out_path: str) -> DataFrame:
 __all__ = [
     "avg_load_per_plug_stream",
     "avg_load_per_plug_result",
-    "plug_extremes_stream",
+    "work_per_house_stream",
     "work_per_house_result",
     "shard_counts_stream",
     "shard_counts_result",

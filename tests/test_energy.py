@@ -92,6 +92,18 @@ def test_energy_job_writes_both_tables(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{out}/avg_load_per_plug").count() == first.avg_count
 
 
+def test_energy_job_iterations_write_their_timings(spark, sf0001, tmp_path):
+    from meterworks.plans.energy import avg_load_per_plug, energy_job_iterations
+
+    out = str(tmp_path / "runs")
+    table = energy_job_iterations(spark, sf0001, runs=2, out_location=out)
+    plugs = table.groupBy("house_id", "household_id", "plug_id").count().collect()
+    assert {r["count"] for r in plugs} == {2} and len(plugs) <= avg_load_per_plug(spark, sf0001).count()
+    timings = sorted(spark.read.parquet(f"{out}/run_timings").collect())
+    assert [t.run for t in timings] == [1, 2]
+    assert all(min(t.read_s, t.avg_load_s, t.total_work_s) > 0 for t in timings)
+
+
 def test_energy_job_reads_only_named_shards(spark, sf0001, tmp_path):
     from meterworks.plans.energy import energy_job
 

@@ -92,6 +92,19 @@ def test_counter_resets_brute_force(spark):
         assert np.isclose(out[plug].work_used, np.where(d < 0, v[1:], d).sum())
 
 
+def test_counter_resets_carry_over_batches(spark):
+    """One task reads many small batches, with plugs that end at, within and after a batch."""
+    values = [3.0, 5.0, 1.0, 4.0, 4.0, 2.0, 9.0]
+    rows = [(1, 0, plug, t, v) for plug in range(5) for t, v in enumerate(values[: plug + 3])]
+    readings = spark.createDataFrame(rows, "house_id long, household_id long, plug_id long, timestamp long, value double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        out = sorted(counter_resets(readings, 1).select("plug_id", "n_readings", "resets", "work_used").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [tuple(r) for r in out] == [(0, 3, 1, 3.0), (1, 4, 1, 6.0), (2, 5, 1, 6.0), (3, 6, 2, 8.0), (4, 7, 2, 15.0)]
+
+
 def test_duplicate_lines_count_once(spark):
     rows = [("f", 1, "1,10,5.0,0,0,0,1"), ("f", 2, "2,20,7.0,0,0,0,1"), ("f", 3, "2,20,7.0,0,0,0,1"),
             ("f", 4, "3,30,1.0,0,0,0,1")]

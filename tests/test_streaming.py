@@ -72,6 +72,25 @@ def test_work_and_count_streams_resume(spark, sf001, staged, tmp_path):
     assert counts == rows(stored_docs(spark, sf001).groupBy("shard").count(), "shard", "count")
 
 
+def test_each_batch_publishes_its_houses(spark, tmp_path, monkeypatch):
+    """One file per batch; every second batch writes all groups, and later reads start there."""
+    from pyspark.sql import functions as F
+
+    from meterworks.schemas import STORED_DOCUMENT
+    from meterworks.streaming import changelog
+
+    monkeypatch.setattr(changelog, "FULL_EVERY", 2)
+    live, work = tmp_path / "live", str(tmp_path / "work")
+    for i, (house, value) in enumerate([(1, 1.0), (2, 1.0), (1, 4.0), (2, 6.0)]):
+        row = {"_id": str(i), "shard": "s", "house_id": house, "household_id": 0, "plug_id": 0, "property": 0, "value": value}
+        (live / f"b{i}").mkdir(parents=True)
+        pq.write_table(spark.createDataFrame([row], STORED_DOCUMENT).toArrow(), live / f"b{i}" / "shard_docs.parquet")
+        out = streams.stream_work_per_house(spark, str(live), work, max_files=1)
+    assert rows(out, "house_id", "total_work_Wh") == [(1, 3.0), (2, 5.0)]
+    houses = spark.read.parquet(f"{work}/out/houses").groupBy("_batch").agg(F.sort_array(F.collect_list("house_id")).alias("h"))
+    assert rows(houses, "_batch", "h") == [(0, [1]), (1, [2]), (2, [1, 2]), (3, [2])]
+
+
 def test_ingest_stream_equals_batch(spark, sf001, staged, tmp_path):
     from meterworks.plans.messages import message_ingest
 
