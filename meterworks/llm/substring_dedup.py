@@ -39,8 +39,9 @@ def deduplicate_substrings(
 
     Texts with the same words are first reduced to the one with the smallest id. Only packed
     strings whose minimiser occurs under two ids or more are made at all. Where more than
-    ``crowded`` of them share a minimiser, their windows are spread one by one instead, by a
-    128-bit hash, and combined before the shuffle, so that no bucket outgrows a task.
+    ``crowded`` of them share a minimiser, equal strings are reduced to those of the smallest
+    id, and the windows of what remains are spread one by one, so that no bucket outgrows a
+    task. Both go by 128-bit hashes and are combined before the shuffle.
     """
     spark = docs.sparkSession
     keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"))
@@ -63,19 +64,28 @@ def deduplicate_substrings(
     wanted = seeds.distinct().join(common, "seed").groupBy("id", "key").agg(
         F.collect_list(F.when(~F.col("crowded"), F.col("seed"))).alias("seeds"),
         F.collect_list(F.when(F.col("crowded"), F.col("seed"))).alias("crowded"))
+    spans = f"id {kind}, key long, start int, stop int"
     packed = texts.join(wanted, ["id", "key"]).mapInArrow(
-        _pack, f"bucket long, id {kind}, key long, start int, stop int, packed binary, other long")
+        _pack, f"{spans}, bucket long, packed binary, crowded boolean")
     path = scratch_path(spark, "packed-windows")
     packed.write.parquet(path)
     packed = spark.read.parquet(path)
 
-    spans = f"id {kind}, key long, start int, stop int"
-    found = packed.where("packed is not null").drop("other", "stop").repartition("bucket").sortWithinPartitions("bucket")
-    found = found.mapInArrow(_repeated, spans)
-    single = packed.where("packed is null").select("bucket", "other", "id", "key", "start", "stop")
-    least = single.groupBy("bucket", "other").agg(F.min("id").alias("first"))
-    single = single.join(least, ["bucket", "other"]).where("id > first").select("id", "key", "start", "stop")
-    covered = copies.unionByName(found).unionByName(single).groupBy("id", "key").agg(
+    found = packed.where("not crowded").select("bucket", "id", "key", "start", "packed")
+    found = found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, spans)
+
+    full = packed.where("crowded").drop("bucket", "crowded").withColumns(
+        {"one": F.xxhash64("packed"), "two": F.xxhash64(F.lit(1), "packed")})
+    least = full.groupBy("one", "two").agg(F.min("id").alias("first"))
+    full = full.join(least, ["one", "two"]).select("id", "key", "start", "stop", "first", "packed")
+    path = scratch_path(spark, "spread-windows")
+    full.mapInArrow(_spread, f"{spans}, one long, two long").write.parquet(path)
+    spread = spark.read.parquet(path)
+    equal = spread.where("one is null").select("id", "key", "start", "stop")
+    single = spread.where("one is not null")
+    least = single.groupBy("one", "two").agg(F.min("id").alias("first"))
+    single = single.join(least, ["one", "two"]).where("id > first").select("id", "key", "start", "stop")
+    covered = copies.unionByName(found).unionByName(equal).unionByName(single).groupBy("id", "key").agg(
         F.collect_list("start").alias("start"), F.collect_list("stop").alias("stop"))
 
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
@@ -157,45 +167,65 @@ def _among(owner: np.ndarray, seeds: np.ndarray, lists: pa.Array) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed strings of wanted minimisers; windows one by one, by hash, for crowded ones."""
+    """Packed strings of each text's wanted minimisers."""
     for batch in batches:
         for start, stop in slices(batch.column("text")):
             part = batch.slice(start, stop - start)
             words = split_words(part.column("text"))
             first, n, seeds = _pieces(words)
             owner = words.text_of_word()[first]
-            own = _among(owner, seeds, part.column("seeds"))
+            crowded = _among(owner, seeds, part.column("crowded"))
+            own = crowded | _among(owner, seeds, part.column("seeds"))
             at, size, text = first[own], n[own] + WINDOW - 1, owner[own]
             offsets = np.concatenate(([0], np.cumsum(size)))
             flat = np.arange(offsets[-1]) + np.repeat(at - offsets[:-1], size)
             packed = pa.Array.from_buffers(pa.binary(), len(at), [
                 None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(words.hashes[flat].tobytes())])
             at -= words.first[text]
-            yield _strings(part, text, seeds[own], at, at + size, packed, np.zeros(len(at), np.uint64))
-
-            own = _among(owner, seeds, part.column("crowded"))
-            size = n[own]
-            before = np.cumsum(size) - size
-            at = np.arange(size.sum()) + np.repeat(first[own] - before, size)
-            text = np.repeat(owner[own], size)
-            one = sequence_hashes(words.hashes, WINDOW)
-            two = sequence_hashes(mix(words.hashes ^ np.uint64(0xD6E8FEB86659FD93)), WINDOW)
-            # A word said a thousand times gives equal windows in a row, which are one range.
-            new = np.ones(len(at), bool)
-            new[1:] = (np.diff(at) != 1) | (np.diff(text) != 0) | (one[at[1:]] != one[at[:-1]]) | (two[at[1:]] != two[at[:-1]])
-            last = at[np.append(np.flatnonzero(new)[1:], len(at)) - 1] if len(at) else at
-            at, text = at[new], text[new]
-            yield _strings(part, text, one[at], at - words.first[text], last + WINDOW - words.first[text],
-                           pa.nulls(len(at), pa.binary()), two[at])
-
-
-def _strings(part: pa.RecordBatch, text: np.ndarray, bucket: np.ndarray, start: np.ndarray, stop: np.ndarray,
-             packed: pa.Array, other: np.ndarray) -> pa.RecordBatch:
-    text = pa.array(text)
+            yield _ranges(part, text, at, at + size, bucket=_longs(seeds[own]), packed=packed, crowded=pa.array(crowded[own]))
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole ranges of strings that a smaller id also has, and the other strings' windows by hash."""
+    for batch in batches:
+        again = pc.greater(batch.column("id"), batch.column("first"))
+        equal, rest = batch.filter(again), batch.filter(pc.invert(again))
+        if len(equal):
+            none = pa.nulls(len(equal), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(equal.column(c) for c in ("id", "key", "start", "stop")), none, none],
+                ["id", "key", "start", "stop", "one", "two"])
+        if not len(rest):
+            continue
+        words, row, inner, at = _unpacked(rest.column("packed"))
+        one = sequence_hashes(words, WINDOW)[at]
+        two = sequence_hashes(mix(words ^ np.uint64(0xD6E8FEB86659FD93)), WINDOW)[at]
+        # A word said a thousand times gives equal windows in a row, which are one range.
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(row) != 0) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        begin = np.flatnonzero(new)
+        last = np.append(begin[1:], len(at)) - 1
+        offset = rest.column("start").to_numpy()[row[begin]]
+        yield _ranges(rest, row[begin], offset + inner[begin], offset + inner[last] + WINDOW,
+                      one=_longs(one[begin]), two=_longs(two[begin]))
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of packed strings, and each window's string, place in it and place among all words."""
+    size = pc.binary_length(packed).to_numpy() // 8
+    words = np.frombuffer(b"".join(packed.to_pylist()), np.uint64)
+    n = size - WINDOW + 1
+    row = np.repeat(np.arange(len(n)), n)
+    inner = np.arange(n.sum()) - (np.cumsum(n) - n)[row]
+    return words, row, inner, inner + (np.cumsum(size) - size)[row]
+
+
+def _ranges(rows: pa.RecordBatch, own: np.ndarray, start: np.ndarray, stop: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
+    """Word ranges of the rows at ``own``."""
+    ids, keys = (rows.column(c).take(pa.array(own)) for c in ("id", "key"))
     return pa.RecordBatch.from_arrays(
-        [_longs(bucket), part.column("id").take(text), part.column("key").take(text),
-         pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), packed, _longs(other)],
-        ["bucket", "id", "key", "start", "stop", "packed", "other"])
+        [ids, keys, pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), *more.values()],
+        ["id", "key", "start", "stop", *more])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,18 +238,12 @@ def _compare(rows: pa.Table, ends: np.ndarray, block: int = 2000) -> Iterator[pa
     start = 0
     while start < len(rows):
         stop = int(ends[max(np.searchsorted(ends, start, side="right"), np.searchsorted(ends, start + block, side="right") - 1)])
-        part = rows.slice(start, stop - start).combine_chunks()
+        part = rows.slice(start, stop - start).combine_chunks().to_batches()[0]
         start = stop
-        size = pc.binary_length(part["packed"]).to_numpy() // 8
-        words = np.frombuffer(b"".join(part["packed"].to_pylist()), np.uint64)
-        n = size - WINDOW + 1
-        before = np.cumsum(n) - n
-        row = np.repeat(np.arange(len(n)), n)
-        inner = np.arange(n.sum()) - before[row]
-        at = inner + (np.cumsum(size) - size)[row]
+        words, row, inner, at = _unpacked(part.column("packed"))
         windows = np.lib.stride_tricks.sliding_window_view(words, WINDOW)[at]
         _, same = np.unique(np.ascontiguousarray(windows).view(f"V{8 * WINDOW}").ravel(), return_inverse=True)
-        _, rank = np.unique(part["id"].to_numpy(), return_inverse=True)
+        _, rank = np.unique(part.column("id").to_numpy(), return_inverse=True)
         first = np.full(len(same), len(rank))
         np.minimum.at(first, same, rank[row])
         hit = np.flatnonzero(rank[row] > first[same])
@@ -228,12 +252,8 @@ def _compare(rows: pa.Table, ends: np.ndarray, block: int = 2000) -> Iterator[pa
         new = np.ones(len(hit), bool)
         new[1:] = (np.diff(hit) != 1) | (np.diff(row[hit]) != 0)
         begin, last = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1]
-        own = pa.array(row[begin])
-        offset = part["start"].to_numpy()[row[begin]]
-        yield pa.RecordBatch.from_arrays(
-            [part["id"].combine_chunks().take(own), part["key"].combine_chunks().take(own),
-             pa.array((offset + inner[begin]).astype(np.int32)), pa.array((offset + inner[last] + WINDOW).astype(np.int32))],
-            ["id", "key", "start", "stop"])
+        offset = part.column("start").to_numpy()[row[begin]]
+        yield _ranges(part, row[begin], offset + inner[begin], offset + inner[last] + WINDOW)
 
 
 def _cut(texts: pa.Array, start: pa.Array, stop: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
