@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.operators import publish as P
 from meterworks.session import scratch_path
 from meterworks.sources import message_log as log_io
-from meterworks.sources.plug_csv import FIELDS, parse_plug_lines as parse_lines
+from meterworks.sources.plug_csv import FIELDS, parse_plug_lines as parse_lines, read_plug_lines
 from meterworks.sources.tables import read_table
 
 LINES_TABLE = "plug_lines"
@@ -20,10 +20,11 @@ def plug_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_plug_lines(spark: SparkSession, base: str, on_error: str = "fail",
-                     quarantine_location: str | None = None) -> DataFrame:
+                     quarantine_location: str | None = None, csv_files: bool = False) -> DataFrame:
     """Typed readings of the good lines; bad lines fail the job or go to a quarantine table."""
+    lines = read_plug_lines(spark, base) if csv_files else plug_lines(spark, base)
     quarantine = quarantine_location or (scratch_path(spark, "quarantine") if on_error == "quarantine" else None)
-    return parse_lines(plug_lines(spark, base), on_error, quarantine)
+    return parse_lines(lines, on_error, quarantine)
 
 
 def parse_good_plug_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -49,9 +50,13 @@ def plug_messages(readings: DataFrame, device_id: str, source: str, topic_mode:
 
 def plug_csv_load(spark: SparkSession, base: str, device_id: str = "gw-replay", source: str = "csv-replay",
                   topic_mode: str = "shared", topic: str = "telemetry", on_error: str = "fail",
-                  log_location: str | None = None, quarantine_location: str | None = None) -> DataFrame:
-    """Validate plug lines, publish one keyed JSON message per good line, return the published rows."""
-    readings = parse_plug_lines(spark, base, on_error, quarantine_location)
+                  log_location: str | None = None, quarantine_location: str | None = None,
+                  csv_files: bool = False) -> DataFrame:
+    """Validate plug lines, publish one keyed JSON message per good line, return the published rows.
+
+    `base` holds the table of lines or, with `csv_files`, is the path of raw CSV files.
+    """
+    readings = parse_plug_lines(spark, base, on_error, quarantine_location, csv_files)
     messages = plug_messages(readings, device_id, source, topic_mode, topic)
     log_location = log_location or scratch_path(spark, "log")
     envelopes = log_io.assign_offsets(messages.select(F.col("key").cast("binary").alias("key"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.operators.message_log import select_topics
 from meterworks.operators.ranking import number_in_input_order
 from meterworks.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
@@ -62,9 +63,35 @@ def write_topics(messages: DataFrame, target: str, fmt: str = "parquet", options
     messages.select(*ENVELOPE_COLUMNS).write.format(fmt).options(**opts).mode("append").partitionBy("topic").save(target)
 
 
-def read_topics(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """The whole retained log as envelope records."""
+def subscription_options(topics: list[str] | None = None, pattern: str | None = None,
+                         starting: str = "earliest") -> dict[str, str]:
+    """Kafka source options that subscribe to topics and name the starting point.
+
+    A pattern matches at the start of a topic's name and wins over a list;
+    Kafka itself matches whole names, so the rest of the name is allowed for.
+    Without either, every topic is read.
+    """
+    if starting not in ("earliest", "latest"):
+        raise ValueError("starting must be 'earliest' or 'latest'")
+    if pattern or topics is None:
+        return {"subscribePattern": f"(?:{pattern or ''}).*", "startingOffsets": starting}
+    if not topics:
+        raise ValueError("name at least one topic or a pattern")
+    return {"subscribe": ",".join(topics), "startingOffsets": starting}
+
+
+def read_topics(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
+                topics: list[str] | None = None, pattern: str | None = None) -> DataFrame:
+    """The retained log as envelope records: all topics, or those of a list or pattern."""
     if fmt == "kafka":
-        opts = {"kafka.bootstrap.servers": source, "startingOffsets": "earliest", **(options or {})}
+        opts = {"kafka.bootstrap.servers": source, **subscription_options(topics, pattern), **(options or {})}
         return spark.read.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)
-    return spark.read.format(fmt).schema(ENVELOPE).options(**(options or {})).load(source).select(*ENVELOPE_COLUMNS)
+    log = spark.read.format(fmt).schema(ENVELOPE).options(**(options or {})).load(source).select(*ENVELOPE_COLUMNS)
+    return log if topics is None and not pattern else select_topics(log, topics, pattern)
+
+
+def stream_topics(spark: SparkSession, servers: str, topics: list[str] | None = None, pattern: str | None = None,
+                  starting: str = "latest", options: dict | None = None) -> DataFrame:
+    """Kafka records as they arrive; a restarted query goes on from its checkpoint, not from `starting`."""
+    opts = {"kafka.bootstrap.servers": servers, **subscription_options(topics, pattern, starting), **(options or {})}
+    return spark.readStream.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.binding import bind
 from meterworks.functions.numbers import finite_double, strict_int, strict_long
+from meterworks.sources.text_lines import read_numbered_lines
 
 FIELDS = ["id", "timestamp", "value", "property", "plug_id", "household_id", "house_id"]
 
@@ -27,18 +28,8 @@ class BadPlugLinesError(ValueError):
 
 
 def read_plug_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw plug CSV files as `(file_name, line_no, line)`.
-
-    Each file is read whole so that line numbers are exact positions; files are
-    spread over tasks, which suits many moderately sized files.
-    """
-    files = spark.read.format("text").option("wholetext", "true").load(path)
-    files = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)).alias("pos", "line"),
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    """Raw plug CSV files as `(file_name, line_no, line)`; large files are read in splits."""
+    return read_numbered_lines(spark, path)
 
 
 def strip_cr(line: Column) -> Column:

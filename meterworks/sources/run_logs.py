@@ -10,18 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.sources.plug_csv import strip_cr
+from meterworks.sources.text_lines import read_numbered_lines
+
 
 def read_run_log_lines(spark: SparkSession, path: str, glob: str = "results_*.csv") -> DataFrame:
     """Lines of every matching CSV file under `path`; line 1 is the file's header."""
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .load(path)
-        .select(F.col("_metadata.file_name").alias("source_csv"), F.col("value").alias("text"))
-    )
-    lines = files.select(
-        "source_csv",
-        F.posexplode(F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n", -1)).alias("pos", "line"),
-    )
-    return lines.select("source_csv", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = read_numbered_lines(spark, path, glob)
+    return lines.select(F.col("file_name").alias("source_csv"), "line_no", strip_cr(F.col("line")).alias("line"))
