@@ -34,6 +34,8 @@ ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner brea
 consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo
 promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 MAIN = set("html body article main".split())
+CONTENT = {"article", "main"}
+TITLED = CONTENT | {"h1"}
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -112,11 +114,13 @@ class _Tree:
 
 
 def main_text(page: str) -> str:
-    """The text of the subtree with the largest sum of densities, and of what is as dense.
+    """The text around the subtree with the largest sum of densities.
 
     An element's density is its characters per tag, reduced by how much of it is link text.
-    The lowest density between the body and the chosen subtree is the threshold that other
-    parts next to that path must reach to belong to the text.
+    Everything in the outermost article or main element around that subtree belongs to the
+    text, however short. On a page without such an element, that is everything but lists of
+    links. Of what lies outside, titles, other articles and parts as dense as the least dense
+    element between the body and the subtree belong to it too.
     """
     tree = _Tree().read(page)
     n = len(tree.tag)
@@ -152,10 +156,16 @@ def main_text(page: str) -> str:
         path.add(node)
         if tree.tag[node] != "html":
             threshold = min(threshold, density[node])
-    kept = [False] * n
+    around = min((i for i in path if tree.tag[i] in CONTENT), default=0)
+    whole, kept = [False] * n, [not around] + [False] * (n - 1)
     for i in range(n):
-        beside = tree.parent[i] in path and i not in path and density[i] >= threshold
-        kept[i] = not tree.aside[i] and (i == best or (i > 0 and kept[tree.parent[i]]) or beside)
+        if tree.aside[i]:
+            continue
+        up = tree.parent[i]
+        beside = up in path and i not in path and density[i] >= threshold
+        whole[i] = whole[up] or i == best or beside or tree.tag[i] in TITLED
+        links = i not in path and link_tags[i] > 1 and 2 * link_chars[i] > chars[i]
+        kept[i] = whole[i] or kept[up] and not links
 
     blocks: dict[int, list[str]] = {}
     for node, block, text in tree.texts:

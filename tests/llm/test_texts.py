@@ -42,6 +42,16 @@ def test_page_text(spark):
     assert [r.text for r in extract_text(pages).collect()][1:] == ["", "", "cut", "plain"]
 
 
+@pytest.mark.parametrize("tag", ["div", "article", "main"])
+def test_page_text_keeps_short_blocks_around_the_densest(tag):
+    body = "\n".join(f"{i} " + "long paragraph " * 20 for i in range(10))
+    paragraphs = "".join(f"<p>{line}</p>" for line in body.split("\n"))
+    page = f"""<body><div><a href=/a>Home</a> <a href=/b>Contact</a></div><{tag}><h1>A title</h1><p>Short lead</p>Own text
+    <div>{paragraphs}</div><section><h2>Note</h2><p>Few words</p></section><div class="ad">Buy</div></{tag}></body>"""
+    lines = [line.strip() for line in body.split("\n")]
+    assert main_text(page).split("\n") == ["A title", "Short lead", "Own text", *lines, "Note", "Few words"]
+
+
 def test_codec_equals_library(spark):
     import sentencepiece
 
