@@ -16,7 +16,7 @@ TOKEN = re.compile(
     r"|</?[a-zA-Z][^>]*(?:>|$)",
     re.S,
 )
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements without an end tag, and elements whose content is not markup.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -28,11 +28,15 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 SHIELDS = set("ul ol dl table select body".split())
 
-# Parts of a page that are never its main text, by element and by word in class, id or role.
+# Parts of a page beside its main text, by element and by whole name in class, id or role.
 ASIDE = set("nav footer aside form button select menu dialog".split()) | RAW
-ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo
-promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
+consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice notices popup promo
+promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget
+ad-banner ad-container ad-slot ad-wrapper cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation
+nav-menu newsletter-signup page-footer related-articles related-links related-posts share-buttons side-bar site-footer
+site-nav site-navigation social-links social-share top-nav widget-area""".split())
+COMMENT_NAMES = set("comment comments comment-form comment-list comments-area comments-section disqus disqus_thread".split())
 MAIN = set("html body article main".split())
 CONTENT = {"article", "main"}
 TITLED = CONTENT | {"h1"}
@@ -58,6 +62,7 @@ class _Tree:
 
     def __init__(self) -> None:
         self.tag, self.parent, self.aside = ["html"], [0], [False]
+        self.comments = [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
 
     def read(self, page: str) -> _Tree:
@@ -90,18 +95,53 @@ class _Tree:
                 at = end.end() if end else size
             if tag in VOID or tag in RAW or found["attributes"].endswith("/") and tag in INLINE:
                 stack.pop()
+        self._settle()
         return self
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         aside = tag in ASIDE or tag == "header" and not any(self.tag[i] in ("article", "main") for i in stack)
-        if not aside and attributes and tag not in MAIN:
-            words = re.findall(r"[a-z]+", " ".join(ATTRIBUTE.findall(attributes)).lower())
-            aside = not ASIDE_WORDS.isdisjoint(words)
-        self.aside.append(aside or self.aside[stack[-1]])
+        comments = False
+        if attributes and tag not in MAIN:
+            names = " ".join(value.strip("\"'") for value in ATTRIBUTE.findall(attributes)).lower().split()
+            comments = not COMMENT_NAMES.isdisjoint(names)
+            aside = aside or comments or not ASIDE_NAMES.isdisjoint(names)
+        self.aside.append(aside)
+        self.comments.append(comments)
         self.parent.append(stack[-1])
         self.tag.append(tag)
         stack.append(len(self.tag) - 1)
 
+    def _settle(self) -> None:
+        """Clear the mark of asides that wrap the main text, and pass the others on to all within.
+
+        A wrapper holds all articles and main elements of the page, or most of its text outside
+        links while no article stands beside it. Comments can be longer than what they are
+        about, so they are a wrapper only when no other text is left.
+        """
+        if not any(self.aside):
+            return
+        n = len(self.tag)
+        chars, articles, within = [0] * n, [0] * n, [False] * n
+        link = [tag == "a" for tag in self.tag]
+        for i in range(1, n):
+            up = self.parent[i]
+            link[i] |= link[up]
+            within[i] = within[up] or self.tag[up] in CONTENT
+            articles[i] = self.tag[i] in CONTENT and not within[i]
+        for node, _, text in self.texts:
+            if not link[node]:
+                chars[node] += len("".join(text.split()))
+        for i in range(n - 1, 0, -1):
+            chars[self.parent[i]] += chars[i]
+            articles[self.parent[i]] += articles[i]
+        for i in range(1, n):
+            if self.aside[i]:
+                most = chars[i] == chars[0] if self.comments[i] else 2 * chars[i] > chars[0]
+                beside = articles[0] and not articles[i] and not within[i]
+                wraps = articles[0] and articles[i] == articles[0] or chars[i] and most and not beside
+                self.aside[i] = not wraps
+            self.aside[i] |= self.aside[self.parent[i]]
+
     def _close(self, stack: list[int], tags: set[str], shields: set[str]) -> None:
         """End the innermost open element of these, and all within it."""
         for depth in range(len(stack) - 1, 0, -1):

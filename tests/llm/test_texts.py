@@ -52,6 +52,26 @@ def test_page_text_keeps_short_blocks_around_the_densest(tag):
     assert main_text(page).split("\n") == ["A title", "Short lead", "Own text", *lines, "Note", "Few words"]
 
 
+@pytest.mark.parametrize("start", [
+    '<div class="post has-comments">', '<div class="content no-sidebar">', '<div id="layout-sidebar-right">', "<form>",
+    '<div class="sidebar">', "<article><form>",
+])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_page_text_survives_wrappers_named_like_asides(start, inner):
+    text = "Some words of the article. " * 9
+    page = f"""<body><nav><a href=/>Home</a></nav>{start}<{inner}><h1>A title</h1><p>{text}</p></{inner}>
+    <div class="share">Tell others</div>"""
+    assert main_text(page) == f"A title\n{text.strip()}"
+
+
+def test_page_text_leaves_out_long_asides():
+    long = "<p>" + "Others have much to say. " * 40 + "</p>"
+    article = "<article><h1>A title</h1><p>Some words of the article</p>{}</article>"
+    for page in (article.format(f'<div class="comments">{long}</div>'), article.format("") + f'<div class="cookie">{long}</div>',
+                 article.format("") + f"<aside>{long}</aside>"):
+        assert main_text(f"<body>{page}</body>") == "A title\nSome words of the article"
+
+
 def test_codec_equals_library(spark):
     import sentencepiece
 
