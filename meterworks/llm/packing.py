@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ def pack_documents(
     ``sequence_id``, ``offset`` and, with ``keep_ids``, the piece's ``ids``. A document is its
     tokens followed by id 0; a null or empty text is that id alone. Only documents longer than
     a sequence are cut, into full pieces after a shorter first one. Rows with a null or a
-    repeated id are documents of their own. Marks of special tokens in a text are plain text.
+    repeated id are documents of their own. A special token's mark in a text is that token.
 
     A sequence also holds at most ``max_documents`` pieces, and pieces whose squared lengths
     (the cost of attention within each) add up to at most ``max_attention``. By default
@@ -41,13 +42,14 @@ def pack_documents(
     best under all three limits.
 
     ``ranks_path`` is the vocabulary's rank file, by default ``byte_bpe_50k.tiktoken`` in the
-    folder that TOKENIZER_DIR names. Only piece lengths are shuffled, in random groups of
+    folder that TOKENIZER_DIR names; special tokens are those of the JSON file of the same name
+    beside it, if there is one. Only piece lengths are shuffled, in random groups of
     about 8,000, which are packed independently.
     """
     spark = docs.sparkSession
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+        ranks = spark.sparkContext.broadcast((file.read(), _special_tokens(path)))
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -114,7 +116,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks, capacity: int, keep_ids: b
     for batch in batches:
         rows, piece, start, length, crc, ids = [], [], [], [], [], []
         for row, text in enumerate(batch.column("text")):
-            tokens = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+            tokens = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
             first = len(tokens) % capacity or capacity
             edges = [0, *range(min(first, len(tokens)), len(tokens) + 1, capacity)]
             for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -134,12 +136,21 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks, capacity: int, keep_ids: b
         yield pa.RecordBatch.from_pydict(columns)
 
 
+def _special_tokens(ranks_path: str) -> dict[str, int]:
+    path = os.path.splitext(ranks_path)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def _encoding(ranks):
     """The vocabulary, built once in each Python worker."""
     import tiktoken
 
     if ranks.value is not None and id(ranks.value) not in _encodings:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
+        lines, special = ranks.value
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         _encodings.clear()
-        _encodings[id(ranks.value)] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        _encodings[id(ranks.value)] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens=special)
     return _encodings[id(ranks.value)]

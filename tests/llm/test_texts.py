@@ -14,7 +14,8 @@ from meterworks.llm.piece_codec import decode_texts, encode_texts
 from meterworks.llm.quality import quality_scores
 from meterworks.llm.toxicity import toxicity_scores
 
-ODD = ["", None, " ", "  a  b ", "\n\t", "日本語 ▁ 😀 é", "<s> <|endoftext|>", "aaaa" * 40, " " * 40, "ab" * 3000]
+ODD = ["", None, " ", "  a  b ", "\n\t", "日本語 ▁ 😀 é", "<s> <|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>",
+       "aaaa" * 40, " " * 40, "ab" * 3000]
 
 
 @pytest.mark.parametrize(("score", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
@@ -88,7 +89,6 @@ def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(ODD)], "doc_id long, text string")
     pieces = pack_documents(docs, capacity=64, keep_ids=True).cache()
     rows = sorted(pieces.collect(), key=lambda r: (r.doc_id, r.piece))
