@@ -275,5 +275,5 @@ def _cut(texts: pa.Array, start: pa.Array, stop: pa.Array) -> tuple[pa.Array, np
         text = words.data[base : words.end[words.first[i + 1] - 1]].tobytes()
         # Kept stretches lie between the removed ones, which end where the next word begins.
         cuts = [0, *(int(begin[e] - base) if e < len(begin) else len(text) for e in edges), len(text)]
-        out[i] = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)).decode().rstrip()
+        out[i] = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)).decode().rstrip(" \t\n\v\f\r")
     return pa.array(out, texts.type), n, removed

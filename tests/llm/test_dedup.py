@@ -40,6 +40,9 @@ def corpus() -> list[tuple]:
 
 def test_substrings_match_brute_force(spark):
     rows = corpus()
+    # Made-up words that end in or consist of white space which doesn't separate words.
+    odd = ["own\u00a0", "\u3000", "\x85\u2028\x1c\x1f"]
+    rows += [(100 + n, " ".join(odd[:n]) + " \n" + " ".join(WORD.findall(rows[20][1])[20:90]), "kept?", None) for n in (1, 2, 3)]
     first = {}
     words = {i: WORD.findall(t or "") for i, t, *_ in rows if i is not None}
     for i in sorted(words):
