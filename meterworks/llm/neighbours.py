@@ -44,7 +44,8 @@ def nearest_vectors(
 
     def spread(own: int, others: int) -> list[Column]:
         """A random block of its own for each row, which meets every block of the other side."""
-        return [F.pmod(F.xxhash64("id", "vector"), F.lit(own)).alias("own"),
+        # Both numbers need the same type, or equal keys of the two sides go to different tasks.
+        return [F.pmod(F.xxhash64("id", "vector"), F.lit(own)).cast("int").alias("own"),
                 F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other")]
 
     data = rows.select("id", "vector", "size", *spread(blocks, parts)).withColumnsRenamed({"own": "block", "other": "part"})
@@ -71,9 +72,17 @@ def nearest_vectors(
 
 
 class Tree:
-    """A kd-tree over projected vectors; leaves are equal stretches of the sorted rows."""
+    """A kd-tree over projected vectors; leaves are equal stretches of the sorted rows.
+
+    Equal vectors are one row with all their ids, so that a search finds all of them or none.
+    """
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, confidence: float) -> None:
+        # Adding zero makes negative zeros positive, so that equal vectors have equal bytes.
+        whole = np.ascontiguousarray(vectors + 0.0).view(f"V{8 * vectors.shape[1]}").ravel()
+        _, first, same = np.unique(whole, return_index=True, return_inverse=True)
+        by_vector = np.lexsort((ids, same))
+        vectors, members = vectors[first], np.split(ids[by_vector], np.cumsum(np.bincount(same))[:-1])
         norms = (vectors**2).sum(1)
         self.longest = norms.max()
         self.projection = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1] + 1, DIMENSIONS))
@@ -83,7 +92,8 @@ class Tree:
         while len(parts[0]) > LEAF:
             parts = [half for part in parts for half in self._halves(points, part)]
         order = np.concatenate(parts)
-        self.vectors, self.ids = vectors[order], ids[order]
+        self.vectors, self.members = vectors[order], [members[i] for i in order]
+        self.smallest, self.largest = (np.array([own[end] for own in self.members], ids.dtype) for end in (0, -1))
         self.edges = np.concatenate(([0], np.cumsum([len(part) for part in parts])))
         self.low = np.stack([points[part].min(0) for part in parts])
         self.high = np.stack([points[part].max(0) for part in parts])
@@ -110,12 +120,19 @@ class Tree:
                     break
             take = leaves[done : done + step]
             rows = np.concatenate([np.arange(self.edges[i], self.edges[i + 1]) for i in take])
-            rows = rows[self.ids[rows] != own]
+            rows = rows[(self.smallest[rows] != own) | (self.largest[rows] != own)]
             at, scores = np.append(at, rows), np.append(scores, self.vectors[rows] @ query)
             done, step = done + step, step * 2
-        best = np.lexsort((self.ids[at], -scores))[:k]
+        if len(scores) > k:
+            # The product's rounding can put equal scores in any order around the last place.
+            kth = np.partition(scores, len(scores) - k)[len(scores) - k]
+            at = at[scores >= kth - len(query) * 2.0**-52 * base]
         # One sum for each pair, so that a score doesn't depend on the block it was found in.
-        return self.ids[at[best]], np.array([math.fsum(self.vectors[i] * query) for i in at[best]])
+        ids = [self.members[i][self.members[i] != own][:k] for i in at]
+        exact = np.repeat([math.fsum(self.vectors[i] * query) for i in at], [len(x) for x in ids])
+        ids = np.concatenate([self.smallest[:0], *ids])
+        best = np.lexsort((ids, -exact))[:k]
+        return ids[best], exact[best]
 
 
 def chi_square_quantile(p: float) -> float:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from meterworks.llm import neighbours
 from meterworks.llm.embedding_dedup import near_duplicate_vectors
 from meterworks.llm.line_dedup import deduplicate_lines
 from meterworks.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
@@ -106,6 +109,26 @@ def test_empty_tables(spark):
     assert nearest_vectors(vectors, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("block", [neighbours.ROWS, 300])
+def test_nearest_of_equal_vectors_have_the_smallest_ids(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "ROWS", block)
+    rng = np.random.default_rng(8)
+    kinds = rng.standard_normal((7, 64))
+    data = {int(i): kinds[n % 7] for n, i in enumerate(rng.permutation(1001))}
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in data.items()], "vec_id long, embedding array<double>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = nearest_vectors(vectors, F.col("vec_id") % 20 == 0).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    for query in range(0, 1001, 20):
+        scores = {i: math.fsum(x * data[query]) for i, x in data.items() if i != query}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:20]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == query] == best
+
+
 def test_vectors_near_the_limit(spark):
     rng = np.random.default_rng(5)
     rows, pairs = [], 600
