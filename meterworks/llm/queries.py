@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.embedding_dedup import near_duplicate_vectors
 from meterworks.llm.html_text import extract_text
+from meterworks.llm.lexical_search import ranked_documents
 from meterworks.llm.line_dedup import deduplicate_lines
 from meterworks.llm.minhash_dedup import near_duplicate_groups
 from meterworks.llm.neighbours import nearest_vectors
 from meterworks.llm.packing import pack_documents
 from meterworks.llm.piece_codec import decode_texts, encode_texts
+from meterworks.llm.private_data import private_spans
 from meterworks.llm.quality import quality_scores
 from meterworks.llm.substring_dedup import deduplicate_substrings
 from meterworks.llm.toxicity import toxicity_scores
+from meterworks.llm.whitening import whitened_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +86,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256(ids).alias("ids_sha256"),
                        _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that best match the words of each benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates on the first 16 principal components, scaled to variance 1."""
+    return whitened_vectors(_table(spark, folder, "embeddings"))
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and a digest of what exact patterns find."""
+    found = private_spans(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", _sha256(F.array_join("base", ",")).alias("base_sha256"),
+                        F.array_join("spans", ",").alias("spans"))
