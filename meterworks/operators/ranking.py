@@ -77,25 +77,6 @@ def _add_offsets(local: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return out.drop("_pid", "_local_before", "_part_offset").withColumn("_group_total", F.col("_group_total").cast("long"))
 
 
-def number_in_input_order(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Add `_before`: the number of earlier rows of the same group in the input's own order.
-
-    Input order is partition order, then row order within a partition, so no
-    shuffle is needed: each task counts its rows per group, the per-partition
-    counts give each partition's offset, and a small join adds it. The
-    counted rows are checkpointed so partition numbers cannot change.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    rows = df.withColumn("_w", F.lit(1).cast("long"))
-    schema = StructType(
-        rows.schema.fields
-        + [StructField("_pid", IntegerType(), False), StructField("_local_before", LongType(), False)]
-    )
-    local = rows.mapInPandas(_partition_prefix(keys, "_w"), schema).checkpoint(eager=True)
-    return _add_offsets(local, keys, "_w").drop("_w")
-
-
 def rank_within_groups(df: DataFrame, keys: list[str], order: list[str], weight: str | None = None,
                        partitions: int | None = None) -> DataFrame:
     """Add `_before` (total weight of the group's rows ordered before this row) and `_group_total`.

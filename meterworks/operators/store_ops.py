@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,9 +124,11 @@ def _whole_number(v: Column, sql_type: str) -> Column:
     return F.when(num == F.floor(num), F.try_variant_get(v, "$", sql_type))
 
 
-def stored_documents(df: DataFrame, doc_col: str = "document") -> DataFrame:
+def stored_documents(df: DataFrame, doc_col: str = "document", keep: Sequence[str] = ()) -> DataFrame:
     """The stored columns from a map<string,variant> document plus `_id`, `ingest_ts` and `shard`.
 
+    Columns to `keep` come after them.
+
     The typed copies are NULL when the document lacks the field or holds no
     value of the right kind there; `doc` is the whole document as JSON text.
     """
@@ -143,4 +147,5 @@ def stored_documents(df: DataFrame, doc_col: str = "document") -> DataFrame:
         "property": _whole_number(J.field(v, "property"), "int"),
         "doc": F.to_json(v),
     }
-    return df.select("_id", "ingest_ts", "shard", *[c.alias(k) for k, c in copies.items()]).select(*STORED_COLUMNS)
+    df = df.select("_id", "ingest_ts", "shard", *[c.alias(k) for k, c in copies.items()], *keep)
+    return df.select(*STORED_COLUMNS, *keep)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.operators import requests as R
 from meterworks.operators.store_ops import stored_documents
@@ -38,8 +39,12 @@ def http_ingest(spark: SparkSession, base: str, store_location: str | None = Non
 
     Returns one row per stored document.
     """
-    store_location = store_location or scratch_path(spark, "store")
     docs = R.request_documents(ingest_requests(spark, base))
-    write_shards(stored_documents(docs), store_location)
+    docs = R.document_view(docs, *docs.columns).withColumnRenamed("ts", "shown_ts")
+    # Each document is made once; the store and the returned rows are read from this table.
+    staged = scratch_path(spark, "request-documents")
+    stored_documents(docs, keep=["request_id", "pos", "sensor_type", "shown_ts"]).write.parquet(staged)
+    docs = spark.read.parquet(staged)
+    write_shards(docs, store_location or scratch_path(spark, "store"))
     ingest_counts(spark, base).write.mode("append").parquet(responses_location or scratch_path(spark, "responses"))
-    return R.document_view(docs, "request_id", "pos", "shard").select("request_id", "pos", "sensor_type", "ts", "shard")
+    return docs.select("request_id", "pos", "sensor_type", F.col("shown_ts").alias("ts"), "shard")

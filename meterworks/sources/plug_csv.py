@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.binding import bind
 from meterworks.functions.numbers import finite_double, strict_int, strict_long
+from meterworks.session import scratch_path
 from meterworks.sources.text_lines import read_numbered_lines
 
 FIELDS = ["id", "timestamp", "value", "property", "plug_id", "household_id", "house_id"]
@@ -82,25 +83,37 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return df.select(*lines.columns, *FIELDS, line_error(F.size("_f"), typed).alias("reason"))
 
 
+def sorted_out(lines: DataFrame) -> DataFrame:
+    """`classify_lines`, with the text of bad lines only."""
+    return classify_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def bad_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
 def parse_plug_lines(lines: DataFrame, on_error: str = "fail", quarantine_path: str | None = None) -> DataFrame:
-    """Typed readings from plug CSV lines.
+    """Typed readings from plug CSV lines, each line parsed once into a table.
 
-    on_error="fail": any bad line raises BadPlugLinesError when the result is built.
+    on_error="fail": any bad line raises BadPlugLinesError.
     on_error="quarantine": bad lines (file_name, line_no, line, reason) are written
     to `quarantine_path` and only good lines are returned.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
-    classified = classify_lines(lines)
-    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    if on_error == "quarantine" and not quarantine_path:
+        raise ValueError("quarantine mode needs quarantine_path")
+    spark = lines.sparkSession
+    staged = scratch_path(spark, "plug-lines")
+    sorted_out(lines).write.parquet(staged)
+    classified = spark.read.parquet(staged)
+    bad = bad_lines(classified)
     if on_error == "fail":
         first_bad = bad.select("file_name", "line_no", "reason").limit(1).collect()
         if first_bad:
             row = first_bad[0]
             raise BadPlugLinesError(f"bad plug line {row.file_name}:{row.line_no} ({row.reason})")
     else:
-        if not quarantine_path:
-            raise ValueError("quarantine mode needs quarantine_path")
         bad.write.mode("append").parquet(quarantine_path)
     keep = [c for c in lines.columns if c != "line"]
     return classified.where(F.col("reason").isNull()).select(*keep, *FIELDS)

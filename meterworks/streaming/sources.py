@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Files that arrive late keep their old times; by default those over a week old are passed over.
-MAX_FILE_AGE = "36500d"
+from meterworks.sources.text_lines import MAX_FILE_AGE
+
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,

@@ -81,9 +81,9 @@ def test_append_and_copy(spark, docs, tmp_path):
 
 def test_stored_documents_from_messages(spark, sf0001):
     from meterworks.operators.documents import normalize_messages
-    from meterworks.plans.messages import envelopes, to_store_rows
+    from meterworks.plans.messages import accepted_documents, envelopes, ingest_rows
 
-    stored = S.stored_documents(to_store_rows(normalize_messages(envelopes(spark, sf0001))))
+    stored = accepted_documents(ingest_rows(envelopes(spark, sf0001)))
     assert stored.columns == [f.name for f in STORED_DOCUMENT.fields]
     plug = stored.where("house_id IS NOT NULL").first()
     assert plug.sensorType == f"{plug.house_id}-{plug.household_id}-{plug.plug_id}"
@@ -95,12 +95,11 @@ def test_stored_documents_from_messages(spark, sf0001):
 
 
 def test_ids_stay_distinct_and_ordered_at_any_width(spark, sf0001):
-    from meterworks.operators.documents import normalize_messages
-    from meterworks.plans.messages import envelopes, to_store_rows
+    from meterworks.plans.messages import envelopes, ingest_rows
 
     row = envelopes(spark, sf0001).where("value IS NOT NULL AND key IS NOT NULL").limit(1)
     places = [(p, o) for p in (10, 100, 101) for o in (7, 10**12, 10**12 + 1)]
     rows = row.drop("partition", "offset").crossJoin(spark.createDataFrame(places, "partition int, offset long"))
-    stored = to_store_rows(normalize_messages(rows)).select("_id", "partition", "offset").orderBy("_id").collect()
+    stored = ingest_rows(rows).select("_id", "partition", "offset").orderBy("_id").collect()
     assert [(r.partition, r.offset) for r in stored] == places
     assert len({r._id for r in stored}) == len(places)
