@@ -77,6 +77,25 @@ def _add_offsets(local: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return out.drop("_pid", "_local_before", "_part_offset").withColumn("_group_total", F.col("_group_total").cast("long"))
 
 
+def number_sorted_rows(rows: DataFrame, keys: list[str], staged: str) -> DataFrame:
+    """Add `_before`, the number of rows of the same group before each one, in the rows' present order.
+
+    Every task's rows must come sorted by `keys` first, and its groups after those
+    of the tasks before it, as range partitioning leaves them. The rows are written to `staged`
+    with their place in their task; counts per task give the rest.
+    """
+    spark = rows.sparkSession
+    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(staged)
+    # The upper bits of a row's number are its task's.
+    rows = spark.read.parquet(staged).withColumn("_task", F.shiftright("_row", 33))
+    counts = rows.groupBy(*keys, "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = rows.join(counts, [*keys, "_task"])
+    return numbered.withColumn("_before", F.col("_earlier") + F.col("_row") - F.col("_first")).drop(
+        "_row", "_task", "_first", "_n", "_earlier")
+
+
 def rank_within_groups(df: DataFrame, keys: list[str], order: list[str], weight: str | None = None,
                        partitions: int | None = None) -> DataFrame:
     """Add `_before` (total weight of the group's rows ordered before this row) and `_group_total`.
@@ -101,7 +120,7 @@ def rank_within_groups(df: DataFrame, keys: list[str], order: list[str], weight:
     return out.drop("_w") if weight == "_w" else out
 
 
-def _pct_name(p: float) -> str:
+def percentile_name(p: float) -> str:
     return f"p{int(round(p * 100))}"
 
 
@@ -122,7 +141,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, pcts: tuple[fl
         pos = (n - 1) * F.lit(p)
         lo = F.floor(pos)
         hi = F.ceil(pos)
-        name = _pct_name(p)
+        name = percentile_name(p)
         picks[name] = (pos, lo)
         aggs.append(F.min(F.when((start <= lo) & (lo <= end), F.col(value))).alias(f"_{name}_lo"))
         aggs.append(F.min(F.when((start <= hi) & (hi <= end), F.col(value))).alias(f"_{name}_hi"))
@@ -135,7 +154,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, pcts: tuple[fl
     picked = ranked.where(needed).groupBy(*keys).agg(*aggs)
     outs = []
     for p in pcts:
-        name = _pct_name(p)
+        name = percentile_name(p)
         a, b, pos = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_pos")
         t = pos - F.floor(pos)
         # NumPy's linear interpolation: a + (b-a)t, computed from b for t >= 0.5.
@@ -161,7 +180,7 @@ def approx_percentiles(df: DataFrame, keys: list[str], value: str, pcts: tuple[f
     return agg.select(
         *keys,
         F.col(count_name).cast("bigint").alias(count_name),
-        *[F.col("_q")[i].alias(_pct_name(p)) for i, p in enumerate(pcts)],
+        *[F.col("_q")[i].alias(percentile_name(p)) for i, p in enumerate(pcts)],
     )
 
 

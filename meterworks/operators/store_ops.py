@@ -118,6 +118,24 @@ def reconcile_counts(source: DataFrame, target: DataFrame, expected: list[str] |
     )
 
 
+def copy_differences(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Documents in which a copy differs from its source, paired by `_id`.
+
+    `action` is `insert`, `delete` or `replace` (another collection, sensor type or
+    store time), `shard` the document's collection at the source, and
+    `target_shard` the one it is in now; either is NULL on the side that lacks it.
+    """
+    fields = ["shard", "sensorType", "ingest_ts"]
+    left = source.select("_id", F.struct(*fields).alias("s"))
+    right = target.select("_id", F.struct(*fields).alias("t"))
+    action = (
+        F.when(F.col("t").isNull(), F.lit("insert")).when(F.col("s").isNull(), F.lit("delete"))
+        .when(~F.col("s").eqNullSafe(F.col("t")), F.lit("replace"))
+    )
+    rows = left.join(right, "_id", "full").withColumn("action", action).where(F.col("action").isNotNull())
+    return rows.select("_id", "action", F.col("s.shard").alias("shard"), F.col("t.shard").alias("target_shard"))
+
+
 def _whole_number(v: Column, sql_type: str) -> Column:
     """A JSON number with no fraction, as `sql_type`; NULL otherwise (1.9 does not convert)."""
     num = J.number_value(v)

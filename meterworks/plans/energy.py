@@ -32,7 +32,8 @@ def _id_number(v):
     """A JSON number truncated toward zero, or text holding an integer, as bigint."""
     kind = J.json_kind(v)
     return (
-        F.when(kind == J.NUMBER, F.try_variant_get(v, "$", "double").try_cast("bigint"))
+        # Whole numbers above 2^53 are exact only as bigint.
+        F.when(kind == J.NUMBER, F.coalesce(F.try_variant_get(v, "$", "bigint"), F.try_variant_get(v, "$", "double").try_cast("bigint")))
         .when(kind == J.STRING, strict_long(F.variant_get(v, "$", "string")))
     )
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import strict_long
 from meterworks.operators import forecast as FC
+from meterworks.operators import load_sketches as LS
 from meterworks.operators import plug_lines as PL
 from meterworks.operators import plug_time as PT
+from meterworks.session import scratch_path
 from meterworks.sources.plug_csv import good_plug_readings, line_error_counts
 from meterworks.sources.tables import read_table
 
@@ -51,6 +53,17 @@ def house_peak_load(spark: SparkSession, base: str) -> DataFrame:
     return PT.house_peak_load(plug_lines(spark, base))
 
 
+def period_load_percentiles(spark: SparkSession, base: str, periods: DataFrame | None = None, location: str | None = None) -> DataFrame:
+    """Approximate load percentiles per plug and period, by default every week and month.
+
+    The daily summaries are written to `location`; periods are answered from them alone.
+    """
+    location = location or scratch_path(spark, "load-sketches")
+    LS.daily_load_sketches(plug_lines(spark, base)).write.parquet(location)
+    sketches = spark.read.parquet(location)
+    return LS.period_percentiles(sketches, LS.weeks_and_months(sketches) if periods is None else periods)
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) stating what the queries return.
 _FIELDS = "string_split(regexp_replace(line, '\\r$', ''), ',')"
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators import store_ops as S
 from meterworks.session import scratch_path
+from meterworks.sources import arrival
 from meterworks.sources import store as store_io
 from meterworks.sources.tables import read_table
 
@@ -79,6 +80,35 @@ def copy_store_table(spark: SparkSession, base: str, target_location: str,
     return copy_shards(stored_docs(spark, base), target_location, name_glob)
 
 
+def repair_copy(source: DataFrame, target_location: str, name_glob: str = "readings_shard*") -> DataFrame:
+    """Repair the matching collections of the stored copy at `target_location`.
+
+    Returns each document that had to be inserted, replaced or deleted: `_id`,
+    `action`, and its collection at the source (for `delete`, at the copy). A
+    second run finds nothing.
+    """
+    spark = source.sparkSession
+    source = store_io.matching(source, name_glob)
+    found = scratch_path(spark, "differences")
+    S.copy_differences(source, store_io.matching(store_io.read_store(spark, target_location), name_glob)).write.parquet(found)
+    differences = spark.read.parquet(found)
+    store_io.repair_collections(source, target_location, differences)
+    return differences.select("_id", "action", F.coalesce("shard", "target_shard").alias("shard"))
+
+
+def arrange_by_arrival(docs: DataFrame, location: str, largest: int = 10_000) -> DataFrame:
+    """Write documents as a new store of few files, each an unbroken stretch of its collection by `_id`.
+
+    Returns one row per file: `shard`, `file_no` from 1, `first_id`, `last_id` and `documents`.
+    """
+    arrival.write_by_arrival(docs, location, largest)
+    return arrival.arranged_files(docs.sparkSession, location)
+
+
+def arrange_store_by_arrival(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    return arrange_by_arrival(stored_docs(spark, base), location or scratch_path(spark, "arranged-store"))
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) stating what the queries return.
 UNION_SHARDS_SQL = """
 SELECT * FROM shard_docs WHERE shard IN

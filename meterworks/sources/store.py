@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.schemas import STORED_COLUMNS, STORED_DOCUMENT
+from meterworks.session import scratch_path
 
 DEFAULT_SHARDS = [f"readings_shard{i}" for i in range(1, 6)]
 
@@ -86,6 +87,41 @@ def glob_regex(pattern: str) -> str:
     return "^(?s)" + "".join(out) + "$"
 
 
+def matching(store: DataFrame, name_glob: str) -> DataFrame:
+    """The documents of all collections whose names match a glob."""
+    return store.where(F.col("shard").rlike(glob_regex(name_glob)))
+
+
+def repair_collections(source: DataFrame, target_location: str, differences: DataFrame) -> None:
+    """Bring a stored copy in line with its source where they differ, see `copy_differences`.
+
+    Only collections with a difference are written anew: documents that agree come
+    from the copy itself, only the others from the source. A collection that is
+    left without documents stays as an empty one.
+    """
+    spark = source.sparkSession
+    shards = differences.select(F.explode(F.array("shard", "target_shard")).alias("shard")).where("shard is not null").distinct()
+    names = [row["shard"] for row in shards.collect()]
+    if not names:
+        return
+    kept = read_store(spark, target_location).where(F.col("shard").isin(*names)).join(differences, "_id", "left_anti")
+    missing = source.join(differences.where("action != 'delete'"), "_id", "left_semi")
+    staged = scratch_path(spark, "repaired")
+    kept.select(*STORED_COLUMNS).unionByName(missing.select(*STORED_COLUMNS)).write.parquet(staged)
+    repaired = spark.read.parquet(staged)
+    _replace_collections(repaired, target_location)
+    left = {row["shard"] for row in repaired.select("shard").distinct().collect()}
+    folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for name in sorted(set(names) - left):
+        repaired.limit(0).drop("shard").write.mode("overwrite").parquet(f"{target_location}/shard={folder(name)}")
+
+
+def _replace_collections(docs: DataFrame, location: str, fmt: str = "parquet") -> None:
+    """Write each collection in `docs` in place of what the store has of it, and leave the others."""
+    writer = docs.select(*STORED_COLUMNS).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("shard").save(location)
+
+
 def copy_collections(source: DataFrame, target_location: str, name_glob: str = "readings_shard*",
                      fmt: str = "parquet") -> None:
     """Copy the source collections matching `name_glob` to a stored dataset, replacing each whole.
@@ -93,12 +129,4 @@ def copy_collections(source: DataFrame, target_location: str, name_glob: str = "
     Dynamic partition overwrite replaces exactly the `shard=` folders the copy
     writes; collections the copy does not touch stay as they were.
     """
-    matched = source.where(F.col("shard").rlike(glob_regex(name_glob)))
-    (
-        matched.select(*STORED_COLUMNS)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard")
-        .save(target_location)
-    )
+    _replace_collections(matching(source, name_glob), target_location, fmt)
