@@ -17,12 +17,12 @@ def held_out(id_col: str) -> Column:
 
 
 def training_sample(
-    docs: DataFrame, labels: DataFrame, label: str, *, per_class: int, longest: int = 20_000
+    docs: DataFrame, labels: DataFrame, label: str, *, per_class: int
 ) -> tuple[pd.DataFrame, dict[int, int]]:
     """At most ``per_class`` texts of each label on the driver, and how many rows have each label.
 
     Takes labelled documents outside the held-out fifth by the order of a hash of their id,
-    and of those the ones of 1 to ``longest`` characters. The result has ``text``, ``label``
+    with their whole texts, however long. The result has ``text``, ``label``
     and ``part``, a random number from 0 to 2 that splits fitting from calibration.
     """
     rows = labels.where(~held_out("doc_id") & F.col(label).isin(0, 1)).select(
@@ -31,7 +31,7 @@ def training_sample(
     first = [rows.where(F.col("label") == k).orderBy("order", "doc_id").limit(per_class) for k in (0, 1)]
     # The sample's size is bounded by its limits, so it may be sent to every executor.
     sample = F.broadcast(first[0].unionByName(first[1]))
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, longest)).join(sample, "doc_id")
+    texts = docs.select("doc_id", "text").where("text != ''").join(sample, "doc_id")
     texts = texts.select("text", "label", F.pmod(F.shiftright("order", 7), F.lit(3)).alias("part"), "order").toPandas()
     return texts.sort_values(["order", "text"]).drop(columns="order").reset_index(drop=True), counts
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from meterworks.llm.labels import fit_logistic, logistic, scored, training_sample
 
 LEVEL = 3
+# Texts are cut into pieces of so many bytes where they are too few to train a dictionary from.
+PIECE = 1000
 
 
 def quality_scores(
@@ -46,10 +48,13 @@ def _dictionary(texts: pd.Series, size: int) -> bytes:
     import zstandard
 
     texts = [text.encode() for text in texts]
-    try:
-        return zstandard.train_dictionary(size, texts).as_bytes()
-    except zstandard.ZstdError:  # too few texts to choose from: use them as they are
-        return b"\n".join(texts)[:size]
+    pieces = [text[i : i + PIECE] for text in texts for i in range(0, len(text), PIECE)]
+    for samples in (texts, pieces):
+        try:
+            return zstandard.train_dictionary(size, samples).as_bytes()
+        except zstandard.ZstdError:  # too few samples to choose from
+            pass
+    return b"\n".join(texts)
 
 
 def _compressors(dictionaries: list[bytes]) -> list:

@@ -25,8 +25,12 @@ usted ustedes tú ti tus vosotros""".split()
 NEGATIONS = "not never no isn't aren't wasn't don't nicht nie kein keine pas jamais aucun nunca jamás ningún".split()
 SPEECH = """said says say called calls wrote writes claimed quoted alleged sagte sagt nannte schrieb behauptete
 dit disait appelle écrit prétend dijo dice llamó escribió""".split()
-THREATS = """kill hurt beat punch stab shoot destroy strangle töten umbringen schlagen verprügeln
-tuer frapper détruire matar golpear destruir""".split()
+THREATS = """kill kills killed killing hurt hurts hurting beat beats beating punch punches punched punching
+stab stabs stabbed stabbing shoot shoots shooting shot destroy destroys destroyed destroying
+strangle strangles strangled strangling
+töten töte tötet getötet umbringen umbringe umbringt umgebracht schlagen schlage schlägt schlug verprügeln verprügle verprügelt
+tuer tue tues tuez tuera tué frapper frappe frappes frappez frappé détruire détruis détruit détruira
+matar mato mata mató mataré golpear golpeo golpea golpeó destruir destruyo destruye destruyó""".split()
 
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
 CLAUSE = re.compile(r"[.!?;:\n]")
@@ -101,12 +105,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, per_class: int = 3000
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The input rows without the documents that are scored as toxic."""
+    """The input rows without the documents that are scored as toxic. Rows without an id stay, whatever their text."""
     toxic = toxicity_scores(docs, labels, **options).where("predicted = 1").select("doc_id").distinct()
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
-def insult_stems(texts: pd.Series, toxic: np.ndarray, limit: int = 5000) -> dict[str, float]:
+def insult_stems(texts: pd.Series, toxic: np.ndarray) -> dict[str, float]:
     """Beginnings of words (4 to 10 letters, or the whole word) that mark toxic texts.
 
     Counts a stem once for each different word that a text has with it. The weight is the
@@ -132,7 +136,7 @@ def insult_stems(texts: pd.Series, toxic: np.ndarray, limit: int = 5000) -> dict
         weight = np.log((bad + 0.5) / words[1]) - np.log((good + 0.5) / words[0])
         if weight > 3 and ratio > 30:
             out[stem] = float(weight)
-    return dict(sorted(out.items(), key=lambda x: (-x[1], x[0]))[:limit])
+    return dict(sorted(out.items()))
 
 
 class _Clauses:
@@ -167,7 +171,7 @@ class _Clauses:
     def clause(self, clause: str) -> float:
         marks, weights = [], []
         for word in WORD.findall(clause):
-            stem = next((word[:n] for n in (len(word), *reversed(STEM), 3) if n <= len(word) and word[:n] in self.stems), None)
+            stem = next((word[:n] for n in (len(word), *reversed(STEM)) if n <= len(word) and word[:n] in self.stems), None)
             marks.append("insult" if stem else self.marks.get(word, ""))
             weights.append(self.stems[stem] if stem else 3.0 if marks[-1] == "threat" else 0.0)
         for transducer in GRAMMAR:
