@@ -183,7 +183,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.slots: dict[bytes, int] = {}
         self.start, self.count, self.ids = (np.zeros(0, np.int64) for _ in range(3))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -200,28 +200,36 @@ class Encoder:
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         begin = np.flatnonzero(begins)
         end = np.append(begin[1:], len(data))
-        hashes, first, word = np.unique(range_hashes(data, begin, end), return_index=True, return_inverse=True)
-        slot = self._slots(hashes, [data[begin[i] : end[i]] for i in first])[word]
+        _, first, word = np.unique(range_hashes(data, begin, end), return_index=True, return_inverse=True)
+        if _same_bytes(data, begin, end, first[word]):
+            slot = self._slots([data[begin[i] : end[i]].tobytes() for i in first])[word]
+        else:  # different words share a hash
+            slot = self._slots([data[a:b].tobytes() for a, b in zip(begin, end, strict=True)])
         count = self.count[slot]
         before = np.cumsum(count) - count
         ids = self.ids[np.repeat(self.start[slot] - before, count) + np.arange(count.sum())]
         return ids.astype(np.int32), np.append(before, count.sum())[np.searchsorted(begin, offsets)]
 
-    def _slots(self, hashes: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-        if len(self.keys) > CACHED_WORDS:
+    def _slots(self, words: list[bytes]) -> np.ndarray:
+        """Where the ids of each word are kept; new words are merged first."""
+        if len(self.slots) > CACHED_WORDS:
             self._forget()
-        at = np.searchsorted(self.keys, hashes)
-        known = np.zeros(len(hashes), bool)
-        inside = at < len(self.keys)
-        known[inside] = self.keys[at[inside]] == hashes[inside]
-        new = np.flatnonzero(~known)
-        if len(new):
-            ids, count = merge_words([words[i].tobytes().decode() for i in new], self.merges)
-            self.keys = np.insert(self.keys, at[new], hashes[new])
-            self.slots = np.insert(self.slots, at[new], len(self.count) + np.arange(len(new)))
+        new = list(dict.fromkeys(word for word in words if word not in self.slots))
+        if new:
+            ids, count = merge_words([word.decode() for word in new], self.merges)
+            self.slots.update(zip(new, range(len(self.count), len(self.count) + len(new)), strict=True))
             self.start = np.append(self.start, len(self.ids) + np.cumsum(count) - count)
             self.count, self.ids = np.append(self.count, count), np.append(self.ids, ids)
-        return self.slots[np.searchsorted(self.keys, hashes)]
+        return np.array([self.slots[word] for word in words], np.int64)
+
+
+def _same_bytes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, like: np.ndarray) -> bool:
+    """Whether each range has the bytes of the range with the number in ``like``; the ranges follow one another."""
+    size = end - begin
+    if (size != size[like]).any():
+        return False
+    other = np.repeat(begin[like] - begin, size) + np.arange(begin[0] if len(begin) else 0, end[-1] if len(end) else 0)
+    return bool((data[other] == data[begin[0] : end[-1]]).all())
 
 
 def decode_ids(ids: np.ndarray, pieces: list[bytes]) -> str:

@@ -22,7 +22,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+# Words are hashed as polynomials in two bases modulo a prime, which has no weak inputs as powers of 2 have.
+_PRIME = (1 << 31) - 1
+_BASES = (0x5BD1E995 % _PRIME, 0x2C1B3C6D)
 
 
 class Words(NamedTuple):
@@ -48,17 +50,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """The numbers modulo the prime (in place)."""
+    for _ in range(2):
+        high = x >> np.uint64(31)
+        x &= np.uint64(_PRIME)
+        x += high
+    x[x == _PRIME] = 0
+    return x
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    out = np.ones(n, np.uint64)
+    done = 1
+    while done < n:
+        more = min(done, n - done)
+        out[done : done + more] = _reduced(out[:more] * np.uint64(pow(base, done, _PRIME)))
+        done += more
+    return out
 
 
 _tables: dict[int, np.ndarray] = {}
 
 
 def _table(base: int, n: int) -> np.ndarray:
-    """Powers of ``base``; the usual length is kept, longer ones are made anew."""
+    """Powers of ``base`` modulo the prime; the usual length is kept, longer ones are made anew."""
     if n > 2 * SLICE_BYTES:
         return _powers(base, n)
     if base not in _tables:
@@ -110,11 +126,16 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
 
 def range_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each range; equal bytes have equal hashes wherever they stand."""
-    values = data.astype(np.uint64)
-    values += np.uint64(1)
-    values *= _table(_BASE, len(data))[: len(data)]
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
-    return mix((total[end] - total[begin]) * _table(_BASE_INVERSE, len(data))[begin])
+    plain, out = data.astype(np.uint64) + np.uint64(1), np.zeros(len(begin), np.uint64)
+    for base in _BASES:
+        values = plain * _table(base, len(data))[: len(data)]
+        if len(data) >= 1 << 24:  # else the sum of products below 2^40 fits
+            values = _reduced(values)
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values, out=total[1:])
+        own = _reduced(total[end] - total[begin]) * _table(pow(base, -1, _PRIME), len(data))[begin]
+        out = out << np.uint64(31) | _reduced(own)
+    return mix(out)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
