@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from meterworks.session import scratch_path
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 END = 0
 GROUP = 8192
 
@@ -85,14 +87,13 @@ def best_fit(lengths: np.ndarray, limits: tuple[int, int, int]) -> tuple[np.ndar
     """
     caps = np.array(limits, float)
     demand = np.stack([lengths, np.ones(len(lengths)), lengths.astype(float) ** 2], 1) / caps
-    # A limit that the token limit already implies says nothing about how well a piece fits.
-    weight = np.array([1.0, caps[1] < caps[0], caps[2] < caps[0] ** 2]) * np.maximum(demand.mean(0), 1e-9)
+    # Each residual counts by how much of its capacity pieces take on average.
+    weight = np.maximum(demand.mean(0), 1e-9)
     if (demand > 1 + 1e-12).any():
         raise ValueError("a piece is larger than an empty sequence")
     room = np.ones((3, len(lengths)))
     used = np.zeros(len(lengths), np.int64)
     bins, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    terms = [i for i in range(3) if i == 0 or weight[i]]
     full = int((lengths >= limits[0]).sum())
     count = full
     bins[:full] = np.arange(full)
@@ -100,7 +101,7 @@ def best_fit(lengths: np.ndarray, limits: tuple[int, int, int]) -> tuple[np.ndar
         need = demand[i]
         left = [room[k, full:count] - need[k] for k in range(3)]
         fits = (left[0] > -1e-9) & (left[1] > -1e-9) & (left[2] > -1e-9)
-        norm = np.where(fits, sum((weight[k] * left[k]) ** 2 for k in terms), np.inf)
+        norm = np.where(fits, sum((weight[k] * left[k]) ** 2 for k in range(3)), np.inf)
         best = full + int(norm.argmin()) if len(norm) else count
         if best == count or not fits[best - full]:
             best = count
@@ -116,7 +117,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks, capacity: int, keep_ids: b
     for batch in batches:
         rows, piece, start, length, crc, ids = [], [], [], [], [], []
         for row, text in enumerate(batch.column("text")):
-            tokens = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+            tokens = np.append(_token_ids(encoding, text.as_py() or ""), END).astype("<u4")
             first = len(tokens) % capacity or capacity
             edges = [0, *range(min(first, len(tokens)), len(tokens) + 1, capacity)]
             for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -136,6 +137,19 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks, capacity: int, keep_ids: b
         yield pa.RecordBatch.from_pydict(columns)
 
 
+def _token_ids(encoding, text: str) -> np.ndarray:
+    """Ids of a text. Long white space is encoded by itself, as matching it exhausts the splitting pattern's stack."""
+    parts, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last character belongs to what follows, if that is plain text.
+        apart = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+        stop = run.end() - (not apart)
+        parts.append(encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : stop]), np.uint32))
+        done = stop
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 def _special_tokens(ranks_path: str) -> dict[str, int]:
     path = os.path.splitext(ranks_path)[0] + ".json"
     if not os.path.exists(path):
