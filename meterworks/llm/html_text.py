@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,10 +34,12 @@ ASIDE = set("nav footer aside form button select menu dialog".split()) | RAW
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
 consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice notices popup promo
 promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget
-ad-banner ad-container ad-slot ad-wrapper cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation
+advert-box ad-box ad-banner ad-container ad-slot ad-wrapper cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation
 nav-menu newsletter-signup page-footer related-articles related-links related-posts share-buttons side-bar site-footer
 site-nav site-navigation social-links social-share top-nav widget-area""".split())
-COMMENT_NAMES = set("comment comments comment-form comment-list comments-area comments-section disqus disqus_thread".split())
+# These hold the title of an article when they stand within it.
+HEADER_NAMES = set("header page-header site-header top-bar topbar".split())
+COMMENT_NAMES = set("user-comments reader-comments comment comments comment-form comment-list comments-area comments-section disqus disqus_thread".split())
 MAIN = set("html body article main".split())
 CONTENT = {"article", "main"}
 TITLED = CONTENT | {"h1"}
@@ -64,6 +67,7 @@ class _Tree:
         self.tag, self.parent, self.aside = ["html"], [0], [False]
         self.comments = [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
+        self.open: Counter[str] = Counter()  # open elements by tag
 
     def read(self, page: str) -> _Tree:
         stack, block, at, size = [0], 0, 0, len(page)
@@ -94,22 +98,24 @@ class _Tree:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else size
             if tag in VOID or tag in RAW or found["attributes"].endswith("/") and tag in INLINE:
-                stack.pop()
+                self._end(stack, len(stack) - 1)
         self._settle()
         return self
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
-        aside = tag in ASIDE or tag == "header" and not any(self.tag[i] in ("article", "main") for i in stack)
+        outside = not (self.open["article"] or self.open["main"])
+        aside = tag in ASIDE or tag == "header" and outside
         comments = False
         if attributes and tag not in MAIN:
             names = " ".join(value.strip("\"'") for value in ATTRIBUTE.findall(attributes)).lower().split()
             comments = not COMMENT_NAMES.isdisjoint(names)
-            aside = aside or comments or not ASIDE_NAMES.isdisjoint(names)
+            aside = aside or comments or not ASIDE_NAMES.isdisjoint(names) or outside and not HEADER_NAMES.isdisjoint(names)
         self.aside.append(aside)
         self.comments.append(comments)
         self.parent.append(stack[-1])
         self.tag.append(tag)
         stack.append(len(self.tag) - 1)
+        self.open[tag] += 1
 
     def _settle(self) -> None:
         """Clear the mark of asides that wrap the main text, and pass the others on to all within.
@@ -144,14 +150,21 @@ class _Tree:
 
     def _close(self, stack: list[int], tags: set[str], shields: set[str]) -> None:
         """End the innermost open element of these, and all within it."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             tag = self.tag[stack[depth]]
             if tag in tags:
-                del stack[depth:]
+                self._end(stack, depth)
                 return
             if tag in shields:
                 return
 
+    def _end(self, stack: list[int], depth: int) -> None:
+        for element in stack[depth:]:
+            self.open[self.tag[element]] -= 1
+        del stack[depth:]
+
 
 def main_text(page: str) -> str:
     """The text around the subtree with the largest sum of densities.
