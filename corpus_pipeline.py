@@ -38,8 +38,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return pack_documents(docs)
+    """Place the documents' tokens in training sequences; `token_sequences` puts these together."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
