@@ -53,10 +53,11 @@ def pack_documents(
     with open(path, "rb") as file:
         ranks = spark.sparkContext.broadcast((file.read(), _special_tokens(path)))
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     path = scratch_path(spark, "pieces")
-    texts.mapInArrow(lambda batches: _pieces(batches, ranks, capacity, keep_ids), schema).write.parquet(path)
+    found = texts.mapInArrow(lambda batches: _pieces(batches, ranks, capacity, keep_ids), schema + ", ids array<int>" * keep_ids)
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     pieces = spark.read.parquet(path)
     groups = max(1, round(pieces.count() / GROUP))
     limits = (capacity, max_documents or capacity, max_attention or capacity**2)
@@ -69,7 +70,11 @@ def pack_documents(
         return rows.drop(columns="group").assign(sequence_id=(group << 32) + bins, offset=offset)
 
     group = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)).alias("group")
-    placed = pieces.select("*", group).groupBy("group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    places = pieces.drop("ids").select("*", group).groupBy("group")
+    placed = places.applyInPandas(pack, f"{schema}, row long, sequence_id long, offset long")
+    if keep_ids:
+        placed = placed.join(pieces.select("row", "ids"), "row")
+    placed = placed.drop("row")
     return placed.withColumnRenamed("id", id_col)
 
 
