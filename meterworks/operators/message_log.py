@@ -36,8 +36,7 @@ def select_topics(env: DataFrame, topics: list[str] | None = None, pattern: str
 def dedupe_redeliveries(env: DataFrame) -> DataFrame:
     """Each record once: deliveries sharing topic, partition and offset are one record.
 
-    Plans as a hash aggregate on the identity with partial aggregation, so a
-    repeat is dropped in the task that reads it whenever both copies are there.
+    A repeat is already dropped in the task that reads it whenever both copies are there.
     """
     return env.dropDuplicates(IDENTITY).select(*ENVELOPE_COLUMNS)
 

@@ -82,9 +82,8 @@ def latest_for_source(store: DataFrame, source: str = "csv-replay", shard: str =
 def latest_per_plug(store: DataFrame) -> DataFrame:
     """The newest document of each plug by `_id`.
 
-    `max_by` over a struct is a plain hash aggregate, so each task keeps one
-    candidate per plug before the shuffle; the hot plug never gathers its rows
-    in one place.
+    Each task keeps one candidate per plug before the shuffle, so the hot plug
+    never gathers its rows in one place.
     """
     newest = F.max_by(F.struct("_id", "property", "value", "ts"), F.col("_id"))
     return (

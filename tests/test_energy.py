@@ -119,13 +119,14 @@ def test_cast_measurements_rules(spark, tmp_path):
         ("b", '{"house_id": 1, "household_id": 2, "plug_id": 3, "property": 1.9, "value": 4.5}'),
         ("c", '{"house_id": 1, "household_id": 2, "plug_id": 3, "property": 0, "value": "NaN"}'),
         ("d", '{"house_id": -1.5, "household_id": 2, "plug_id": 3, "property": 0, "value": -2}'),
+        ("g", '{"house_id": 9007199254740993, "household_id": 2.9, "plug_id": 3e2, "property": 0, "value": 1}'),
         ("e", '{"sensorType": "pool.ph", "value": 7.1}'),
         ("f", '{"House_id": 1, "household_id": 2, "plug_id": 3, "property": 0, "value": 1}'),
     ]
     base = tmp_path / "tables"
     spark.createDataFrame(docs, "_id string, doc string").write.parquet(str(base / "shard_docs.parquet"))
     out = rows(cast_measurements(spark, str(base)), "_id", "house_id", "household_id", "plug_id", "property", "value")
-    assert out == [("a", 1, 2, 3, 1, 4.5), ("d", -1, 2, 3, 0, -2.0)]
+    assert out == [("a", 1, 2, 3, 1, 4.5), ("d", -1, 2, 3, 0, -2.0), ("g", 2**53 + 1, 2, 300, 0, 1.0)]
 
 
 def test_odd_tables_run(spark, odd_dir):

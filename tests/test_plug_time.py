@@ -85,3 +85,32 @@ def test_peak_load(lines, readings, slice_s):
 def test_no_readings(lines):
     for job in (house_daily_energy, plug_power_gaps, house_peak_load):
         assert job(lines.limit(0)).collect() == []
+
+
+def test_house_load_forecast(spark):
+    """Two days of one house with two plugs: the later day weighs 1, the earlier 0.5."""
+    from meterworks.operators.forecast import forecast_house_load
+
+    def at(day, hour):
+        return dt.datetime(2026, 3, day, hour, 30, tzinfo=dt.UTC)
+
+    rows = [(1, 0, 0, at(1, 8), 10.0), (1, 0, 0, at(1, 8), 20.0), (1, 0, 1, at(1, 8), 5.0), (1, 0, 0, at(2, 8), 50.0), (1, 0, 0, at(2, 9), 7.0)]
+    load = spark.createDataFrame(rows, "house_id long, household_id long, plug_id long, event_time timestamp, value double")
+    got = {r.step: (r.forecast_load, r.days_used) for r in forecast_house_load(load, 24, 0.5).collect()}
+    assert got[23] == ((50 + 0.5 * 20) / 1.5, 2) and got[24] == (7.0, 1) and got[1] == (None, 0)
+
+
+def test_hourly_stream_equals_plain_means(spark, lines, readings, tmp_path):
+    import pyarrow.parquet as pq
+
+    from meterworks.plans.streams import hourly_load_stream
+
+    pq.write_table(lines.toArrow(), tmp_path / "plug_lines.parquet")
+    want = defaultdict(list)
+    for plug, ts, kind, value in readings:
+        if kind == 1:
+            want[plug[0], ts // 3600].append(value)
+    got = {(r.house_id, int(r.window_start.replace(tzinfo=dt.UTC).timestamp()) // 3600): (r.n, r.avg_load)
+           for r in hourly_load_stream(spark, str(tmp_path)).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == len(v) and abs(got[k][1] - sum(v) / len(v)) < 1e-9 for k, v in want.items())
