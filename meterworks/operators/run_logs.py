@@ -7,11 +7,15 @@ cells are trimmed. A file's experiment label comes from its first data row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.functions.binding import bind
 from meterworks.functions.numbers import finite_double, strip_space
 from meterworks.operators.ranking import approx_percentiles, ecdf_points, exact_percentiles
+from meterworks.session import checkpoint_root
 
 TIMING_COLUMNS = ["iter_total_s", "mapreduce_s"]
 # Configuration columns: (long name, short name, label letter).
@@ -96,8 +100,9 @@ def normalize_run_log_columns(lines: DataFrame) -> DataFrame:
 def coerce_timings(lines: DataFrame, column: str = "iter_total_s") -> DataFrame:
     """Data lines whose cell in `column` is a finite decimal number, as `value`."""
     df = with_headers(lines)
-    value = finite_double(cell(F.col("names"), F.col("cells"), column.lower()))
-    return df.select("source_csv", "line_no", value.alias("value")).where(F.col("value").isNotNull())
+    df = bind(df, {"cell": cell(F.col("names"), F.col("cells"), column.lower())})
+    df = bind(df, {"value": finite_double(F.col("cell"))})
+    return df.select("source_csv", "line_no", "value").where(F.col("value").isNotNull())
 
 
 def union_run_logs(lines: DataFrame) -> DataFrame:
@@ -125,17 +130,17 @@ def label_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     a number or of more than 38 digits leaves the file out; `skipped` lists such files with a reason.
     """
     df = with_headers(lines)
-    first = df.groupBy("source_csv").agg(F.min_by(F.struct("names", "cells"), F.col("line_no")).alias("r"))
-    names, cells = F.col("r.names"), F.col("r.cells")
-    parts = []
-    bad = F.lit(False)
-    for long, short, letter in CONFIG_COLUMNS:
-        present = column_index(names, long, short) > 0
-        num = finite_double(cell(names, cells, long, short))
-        whole = (num - num % 1).try_cast("decimal(38,0)")
-        bad = bad | (present & whole.isNull())
-        parts.append(F.when(present & whole.isNotNull(), F.concat(F.lit(letter), whole.cast("string"))))
-    label = F.concat_ws("_", *parts)
+    first = df.groupBy("source_csv").agg(F.min_by(F.struct("names", "cells"), F.col("line_no")).alias("row"))
+    # One step for each column keeps the generated code small.
+    places = {f"{letter}_at": column_index(F.col("row.names"), long, short) for long, short, letter in CONFIG_COLUMNS}
+    first = bind(first, places)
+    letters = [letter for _, _, letter in CONFIG_COLUMNS]
+    first = bind(first, {letter: F.when(F.col(f"{letter}_at") > 0, F.try_element_at("row.cells", F.col(f"{letter}_at").cast("int")))
+                         for letter in letters})
+    first = bind(first, {letter: finite_double(F.col(letter)) for letter in letters})
+    first = bind(first, {letter: (F.col(letter) - F.col(letter) % 1).try_cast("decimal(38,0)") for letter in letters})
+    bad = reduce(Column.__or__, [(F.col(f"{letter}_at") > 0) & F.col(letter).isNull() for letter in letters])
+    label = F.concat_ws("_", *[F.concat(F.lit(letter), F.col(letter).cast("string")) for letter in letters])
     labelled = first.select("source_csv", F.when(label == "", F.lit("exp")).otherwise(label).alias("experiment"),
                             bad.alias("_bad"))
     labels = labelled.where(~F.col("_bad")).select("source_csv", "experiment")
@@ -195,6 +200,9 @@ def run_ecdf(lines: DataFrame) -> DataFrame:
 def iteration_time_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report, skipped): n_iters and iter_total_s percentiles per experiment, after the column check."""
     labels, skipped = label_files(lines)
+    # Small and used several times: one row for each file.
+    checkpoint_root(lines.sparkSession)
+    labels = labels.checkpoint()
     kept = file_columns(lines).join(labels.select("source_csv"), "source_csv")
     require_timing_columns(kept)
     return run_percentiles(lines, "iter_total_s", "n_iters", labels), skipped
