@@ -15,22 +15,31 @@ BLOCK = 1000
 
 
 def deal_blocks(rows: DataFrame, *group: str) -> DataFrame:
-    """Deal the rows (with an ``id``) of each group out to tasks in which every two of them meet.
+    """Deal the rows (with an ``id``) of each group out to tasks in which every two of them meet."""
+    return gather_tasks(assign_blocks(rows, *group))
+
+
+def gather_tasks(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``task`` together, one task after the other."""
+    return rows.repartition("task").sortWithinPartitions("task")
+
+
+def assign_blocks(rows: DataFrame, *group: str) -> DataFrame:
+    """Name the tasks of each row, so that every two rows of a group share one.
 
     A group of up to 1,000 rows is one task. A larger one is split into blocks at random, and
-    every two blocks are a task. The result is sorted by ``task``; ``left`` and ``right`` tell
-    which of a task's two blocks a row is of, and both hold where a block meets itself. Rows
-    that are alone in their group are left out.
+    every two blocks are a task. ``left`` and ``right`` tell which of a task's two blocks a row
+    is of, and both hold where a block meets itself. Rows that are alone in their group are
+    left out.
     """
     blocks = rows.groupBy(*group).agg(F.count("*").alias("n")).where("n > 1").select(
         *group, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     dealt = rows.join(blocks, list(group)).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({
+    return dealt.withColumns({
         "left": F.col("own") <= F.col("other"), "right": F.col("own") >= F.col("other"),
         "task": F.xxhash64(*group, F.least("own", "other"), F.greatest("own", "other")),
     }).drop("own", "other", "blocks")
-    return dealt.repartition("task").sortWithinPartitions("task")
 
 
 def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.blocks import deal_blocks, roots, tasks
+from meterworks.llm.blocks import assign_blocks, gather_tasks, roots, tasks
 from meterworks.llm.components import connected_components
 from meterworks.llm.vectors import matrix, usable
 from meterworks.session import scratch_path
 
-# Six codes of 64 x 64 directions. A cap holds the vectors whose cosine with its direction
-# is over CAP / sqrt(dimensions), about one in a thousand, so a vector lies in about 24.
+# Each code joins every word for one half of the space to every word for the other half.
 CODES = 6
 WORDS = 64
-CAP = 3.1
 
 
 def near_duplicate_vectors(
@@ -31,57 +31,91 @@ def near_duplicate_vectors(
     ``component_id`` (smallest id reachable, itself included) and ``kept`` (whether that is
     its own id). Vectors that are null, zero or hold null or non-finite components, and rows
     without a label or id, are linked with nothing. Vectors of different lengths are never
-    compared. Rows that repeat an id are one point: links between them don't count.
-
-    Each vector is decoded to all filter directions whose cap holds it. Two vectors are
-    compared where they share a filter, which pairs right at 0.93 miss about once in a hundred.
-    A pair that shares several is counted in the first only. Filters with over 1,000 vectors
-    are split into blocks that are compared two by two; a block sends on counts and one link
-    per vector to its component there, never its pairs.
+    compared. Rows that repeat both id and vector are one vector; an id that repeats with
+    another vector counts there as one more.
+
+    Equal vectors of a label are first reduced to one with their number. Each is decoded to
+    all filter directions whose cap holds it, and two are compared where they share a filter,
+    which pairs right at 0.93 miss about once in 200. A pair that shares several is counted in
+    the first only. The number of filters grows with the rows of the largest label while a
+    vector lies in some 24 to 80 of them, so unrelated vectors rarely meet in tables of any
+    size. Filters with over 1,000 vectors are split into blocks that are compared two by two;
+    a block sends on counts and one link per vector to its component there, never its pairs.
     """
     spark = vectors.sparkSession
     kind = vectors.schema[id_col].dataType.simpleString()
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
-    good = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & usable(F.col("vector")))
-    good = good.select("id", F.col("vector").cast("array<double>").alias("vector"), F.xxhash64("label", F.size("vector")).alias("label"))
+    rows = vectors.select(F.col(id_col).alias("first"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
+    good = F.col("first").isNotNull() & F.col("label").isNotNull() & usable(F.col("vector"))
+    # Two hashes name a vector with its label, so that only these travel where copies are looked up.
+    rows = rows.select("first", "vector", F.when(good, F.xxhash64("label", F.size("vector"))).alias("label"),
+                       F.when(good, F.xxhash64("label", "vector")).alias("id"),
+                       F.when(good, F.xxhash64(F.lit(1), "vector", "label")).alias("twin"))
+    good = rows.where("id is not null")
+    largest = good.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    words = max(WORDS, math.ceil(3 * math.sqrt(largest)))
+
+    points = good.groupBy("id", "twin").agg(
+        F.count_distinct("first").alias("copies"), F.min("first").alias("first"), F.any_value("label").alias("label"),
+        F.any_value("vector").cast("array<double>").alias("vector"))
     path = scratch_path(spark, "filters")
-    good.mapInArrow(_decode, f"id {kind}, vector array<double>, label long, filters array<int>").write.parquet(path)
-    held = spark.read.parquet(path).select("*", F.explode("filters").alias("filter"))
-
-    found = deal_blocks(held, "label", "filter").select("id", "vector", "filters", "filter", "left", "right", "task")
-    found = found.mapInArrow(lambda batches: _compare(batches, cosine), f"id {kind}, links long, root {kind}")
+    schema = f"id long, twin long, copies long, first {kind}, label long, vector array<double>, filters array<long>"
+    points.mapInArrow(lambda batches: _decode(batches, words), schema).write.parquet(path)
+    points = spark.read.parquet(path)
+
+    # Vectors are fetched only for the filters in which they aren't alone.
+    met = assign_blocks(points.select("id", "twin", "label", F.explode("filters").alias("filter")), "label", "filter")
+    met = met.join(points.drop("label"), ["id", "twin"])
+    found = gather_tasks(met).mapInArrow(
+        lambda batches: _compare(batches, cosine), f"id long, twin long, first {kind}, links long, root {kind}")
     path = scratch_path(spark, "vector-links")
     found.write.parquet(path)
     found = spark.read.parquet(path)
 
-    groups = connected_components(found.where("id != root"), "id", "root")
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    component = F.coalesce("component_id", "id")
-    usable_id = F.when(usable(F.col("vector")) & F.col("label").isNotNull(), F.col("id"))
-    return (
-        rows.select("id", usable_id.alias("key"))
-        .join(counts.withColumnRenamed("id", "key"), "key", "left").join(groups.withColumnRenamed("id", "key"), "key", "left")
-        .select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-                component.eqNullSafe(F.col("id")).alias("kept"))
+    groups = connected_components(found.where("first != root"), "first", "root").withColumnRenamed("id", "first")
+    counts = found.groupBy("id", "twin").agg(F.sum("links").alias("links"))
+    points = (
+        points.select("id", "twin", "copies", "first").join(counts, ["id", "twin"], "left").join(groups, "first", "left")
+        .select("id", "twin", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+                F.coalesce("component_id", "first").alias("component"))
     )
+    component = F.coalesce("component", "first")
+    return rows.select("first", "id", "twin").join(points, ["id", "twin"], "left").select(
+        F.col("first").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        component.eqNullSafe(F.col("first")).alias("kept"))
 
 
-def directions(size: int, code: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(CODES)
+def directions(size: int, code: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random rotation of the space, and unit code words for each half of it."""
     random = np.random.default_rng([size, code])
     rotation = np.linalg.qr(random.standard_normal((size, size)))[0]
     half = max(1, size // 2)
-    words = [random.standard_normal((WORDS, n)) for n in (half, size - half)]
-    return rotation, *(w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12) for w in words)
+    drawn = [random.standard_normal((words, n)) for n in (half, size - half)]
+    return rotation, *(w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12) for w in drawn)
+
+
+@lru_cache
+def cap_limit(size: int, words: int) -> float:
+    """The cosine with a filter's direction from which a vector lies in its cap.
+
+    A random vector then lies in 24 caps for 64 words, and in 6 more for each doubling, which
+    makes up for caps that get smaller. In a few dimensions caps can't be small enough for that
+    and still hold both vectors of a pair, so the limit ends at 0.75.
+    """
+    share = (math.log2(words) - 2) / words**2
+    angle = np.linspace(0, np.pi / 2, 200_001)[1:]
+    density = np.sin(angle) ** max(size - 2, 0)
+    within = np.cumsum(density) / density.sum() / 2
+    return min(float(np.cos(angle[np.searchsorted(within, share)])), 0.75)
 
 
-def caps(unit: np.ndarray) -> list[np.ndarray]:
+def caps(unit: np.ndarray, words: int = WORDS) -> list[np.ndarray]:
     """All filters of each unit vector: pairs of code words whose joint direction is near it."""
     size = unit.shape[1]
-    limit = min(CAP / np.sqrt(size), 0.75)
+    limit = cap_limit(size, words)
     row, filters = [], []
     for code in range(CODES):
-        rotation, first, second = directions(size, code)
+        rotation, first, second = directions(size, code, words)
         turned = unit @ rotation
         a = turned[:, : first.shape[1]] @ first.T / np.sqrt(2)
         b = turned[:, first.shape[1] :] @ second.T / np.sqrt(2)
@@ -89,14 +123,14 @@ def caps(unit: np.ndarray) -> list[np.ndarray]:
         i, j = np.nonzero(a >= limit - b.max(1, keepdims=True))
         k, partner = np.nonzero(b[i] >= limit - a[i, j][:, None])
         row.append(i[k])
-        filters.append((code * WORDS + j[k]) * WORDS + partner)
+        filters.append((code * words + j[k]) * words + partner)
         # A vector outside all caps of this code still gets the nearest one.
         none = np.setdiff1d(np.arange(len(unit)), i[k])
         row.append(none)
-        filters.append((code * WORDS + a[none].argmax(1)) * WORDS + b[none].argmax(1))
+        filters.append((code * words + a[none].argmax(1)) * words + b[none].argmax(1))
     row, filters = np.concatenate(row), np.concatenate(filters)
     order = np.lexsort((filters, row))
-    return np.split(filters[order].astype(np.int32), np.cumsum(np.bincount(row, minlength=len(unit)))[:-1])
+    return np.split(filters[order], np.cumsum(np.bincount(row, minlength=len(unit)))[:-1])
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -104,27 +138,29 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    step = max(1, min(2000, 400_000 // words))
     for batch in batches:
         sizes = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
         for size in np.unique(sizes):
             same = batch.filter(pa.array(sizes == size))
-            for start in range(0, len(same), 2000):
-                part = same.slice(start, 2000)
-                found = caps(_unit(matrix(part.column("vector"))))
+            for start in range(0, len(same), step):
+                part = same.slice(start, step)
+                found = caps(_unit(matrix(part.column("vector"))), words)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(found, pa.list_(pa.int32()))], [*part.schema.names, "filters"])
+                    [*part.columns, pa.array(found, pa.list_(pa.int64()))], [*part.schema.names, "filters"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     for group, meet in tasks(batches):
-        unit, own = _unit(matrix(group["vector"])), group["id"].to_numpy()
+        unit, own = _unit(matrix(group["vector"])), group["first"].to_numpy()
         near = (unit @ unit.T >= cosine) & meet
         has = near.any(1)
         if has.any():
-            links = (near & ~_shared_before(group, has, near)).sum(1)
+            links = (near & ~_shared_before(group, has, near)) @ group["copies"].to_numpy()
+            columns = [group[name].to_numpy() for name in ("id", "twin")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x[has]) for x in (own, links, roots(near, own))], ["id", "links", "root"])
+                [pa.array(x[has]) for x in (*columns, own, links, roots(near, own))], ["id", "twin", "first", "links", "root"])
 
 
 def _shared_before(group: pa.Table, has: np.ndarray, near: np.ndarray) -> np.ndarray:

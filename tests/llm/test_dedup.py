@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.llm import neighbours
-from meterworks.llm.embedding_dedup import near_duplicate_vectors
+from meterworks.llm.embedding_dedup import caps, near_duplicate_vectors
 from meterworks.llm.line_dedup import deduplicate_lines
 from meterworks.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
 from meterworks.llm.neighbours import nearest_vectors
@@ -154,3 +154,28 @@ def test_vectors_near_the_limit(spark):
         best = sorted((i for i in data if i != query), key=lambda i: (-(data[i] @ data[query]), i))[:5]
         hits += len({r.vec_id for r in nearest if r.query_id == query} & set(best))
     assert hits >= 0.9 * len(nearest)
+
+
+def test_equal_vectors_count_as_links(spark):
+    x = np.random.default_rng(6).standard_normal(64)
+    near = x + 0.1 * np.random.default_rng(7).standard_normal(64)
+    rows = [(i, x.tolist(), 1) for i in range(10, 3010)] + [(5, near.tolist(), 1), (7, near.tolist(), 1), (7, near.tolist(), 1)]
+    rows += [(1, x.tolist(), 2), (None, x.tolist(), 1)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(got) == len(rows)
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got} == {
+        (1, 0, 1, True), (None, 0, None, True), (5, 3001, 5, True), (7, 3001, 5, False), *((i, 3001, 5, False) for i in range(10, 3010))}
+
+
+@pytest.mark.parametrize("words", [64, 300, 900])
+def test_filters_of_larger_tables_still_catch_pairs(words):
+    rng = np.random.default_rng(words)
+    x, y = rng.standard_normal((2, 1000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1)[:, None] * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    left, right = caps(x, words), caps(0.93 * x + math.sqrt(1 - 0.93**2) * y, words)
+    shared = sum(len(np.intersect1d(a, b)) > 0 for a, b in zip(left, right, strict=True))
+    unrelated = sum(len(np.intersect1d(a, b)) > 0 for a, b in zip(left, left[1:], strict=False))
+    assert shared >= 980 and unrelated <= 3000 / words
+    assert np.mean([len(own) for own in left]) < 80
