@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +42,20 @@ def assign_blocks(rows: DataFrame, *group: str) -> DataFrame:
     }).drop("own", "other", "blocks")
 
 
-def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Each task's rows, and a matrix of which two of them are to be compared there."""
+def tasks(
+    batches: Iterator[pa.RecordBatch], worthwhile: Callable[[pa.Table, np.ndarray], np.ndarray] | None = None
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each task's rows, and a matrix of which two of them are to be compared there.
+
+    ``worthwhile`` may look at many tasks at once (their rows, and the number of each) and tell
+    which of them can have a result; the others are skipped.
+    """
     for rows, ends in whole_groups(batches, "task"):
-        for start, stop in zip([0, *ends[:-1]], ends, strict=True):
+        starts, ends = np.array([0, *ends[:-1]]), np.array(ends)
+        if worthwhile and len(ends):
+            chosen = worthwhile(rows, ends - starts)
+            starts, ends = starts[chosen], ends[chosen]
+        for start, stop in zip(starts.tolist(), ends.tolist(), strict=True):
             task = rows.slice(start, stop - start)
             left, right = (task[side].to_numpy() for side in ("left", "right"))
             if stop - start < 2 or not left.any() or not right.any():

@@ -19,6 +19,7 @@ from meterworks.session import scratch_path
 # Each code joins every word for one half of the space to every word for the other half.
 CODES = 6
 WORDS = 64
+SMALL = 16
 
 
 def near_duplicate_vectors(
@@ -152,7 +153,7 @@ def _decode(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    for group, meet in tasks(batches):
+    for group, meet in tasks(batches, lambda rows, sizes: _has_near_pair(rows, sizes, cosine)):
         unit, own = _unit(matrix(group["vector"])), group["first"].to_numpy()
         near = (unit @ unit.T >= cosine) & meet
         has = near.any(1)
@@ -163,6 +164,27 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
                 [pa.array(x[has]) for x in (*columns, own, links, roots(near, own))], ["id", "twin", "first", "links", "root"])
 
 
+def _has_near_pair(rows: pa.Table, sizes: np.ndarray, cosine: float) -> np.ndarray:
+    """Which tasks hold a near pair, or too many rows to tell here.
+
+    Most filters hold a few unrelated vectors, so each row is compared with the next, the one
+    after that and so on, over all tasks at once.
+    """
+    out = sizes > SMALL
+    task = np.repeat(np.arange(len(sizes)), sizes)
+    lengths = rows["vector"].combine_chunks().value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        at = np.flatnonzero((lengths == length) & ~out[task])
+        if not len(at):
+            continue
+        unit, own = _unit(matrix(rows["vector"].take(pa.array(at)))), task[at]
+        for step in range(1, sizes[own].max()):
+            i = np.flatnonzero(own[step:] == own[:-step])
+            near = np.einsum("ij,ij->i", unit[i], unit[i + step]) >= cosine - 1e-9
+            out[own[i[near]]] = True
+    return out
+
+
 def _shared_before(group: pa.Table, has: np.ndarray, near: np.ndarray) -> np.ndarray:
     """Which pairs also share a filter with a smaller number, where they are counted instead."""
     out = np.zeros(near.shape, bool)
