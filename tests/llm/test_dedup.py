@@ -179,3 +179,28 @@ def test_filters_of_larger_tables_still_catch_pairs(words):
     unrelated = sum(len(np.intersect1d(a, b)) > 0 for a, b in zip(left, left[1:], strict=False))
     assert shared >= 980 and unrelated <= 3000 / words
     assert np.mean([len(own) for own in left]) < 80
+
+
+def test_queries_visit_only_regions_that_can_matter(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS", 250)
+    rng = np.random.default_rng(9)
+    table = np.repeat(rng.standard_normal((80, 64)), 50, 0)
+    table += 0.1 * rng.standard_normal(table.shape)
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    visits = []
+    meet = neighbours._meet
+
+    def counted(data, queries):
+        visits.append(queries.count())
+        return meet(data, queries)
+
+    monkeypatch.setattr(neighbours, "_meet", counted)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(table)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(vectors, F.col("vec_id") % 20 == 0).collect()
+    hits = 0
+    for query in range(0, 4000, 20):
+        scores = np.where(np.arange(4000) == query, -np.inf, table @ table[query])
+        hits += len({r.vec_id for r in got if r.query_id == query} & set(np.argsort(-scores)[:20].tolist()))
+    assert len(got) == 4000 and hits >= 0.9 * len(got)
+    # There are 16 regions and 200 queries.
+    assert visits[0] == 200 and sum(visits) < 200 * 16 / 2
