@@ -121,3 +121,23 @@ def test_csv_stream_and_hourly_load(spark, sf001, staged, tmp_path):
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
     hourly = streams.hourly_load_stream(spark, live, w2)
     assert hourly.groupBy().sum("n").first()[0] == batch.where("property = 1").count()
+
+
+FOLDER_STREAMS = [
+    (streams.hourly_load_stream, "plug_lines"),
+]
+
+
+@pytest.mark.parametrize(("stream", "name"), FOLDER_STREAMS)
+def test_table_in_several_files(spark, sf0001, tmp_path, stream, name):
+    """A table that is a folder of files gives what the same table in one file gives, a later file included."""
+    table = pq.read_table(f"{sf0001}/{name}.parquet")
+    folder, half = tmp_path / "live" / f"{name}.parquet", table.num_rows // 2
+    folder.mkdir(parents=True)
+    for part in (table.slice(0, half), table.slice(half)):
+        pq.write_table(part, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        out = stream(spark, str(tmp_path / "live"), str(tmp_path / "work"))
+    got, want = (sorted(map(tuple, df.collect()), key=repr) for df in (out, stream(spark, sf0001)))
+    assert len(got) == len(want) > 0
+    assert all(a == pytest.approx(b) if isinstance(a, float) else a == b
+               for x, y in zip(got, want, strict=True) for a, b in zip(x, y, strict=True))
