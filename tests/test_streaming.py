@@ -126,6 +126,7 @@ def test_csv_stream_and_hourly_load(spark, sf001, staged, tmp_path):
 FOLDER_STREAMS = [
     (streams.hourly_load_stream, "plug_lines"),
     (streams.message_ingest_stream, "envelopes"),
+    (streams.plug_csv_stream, "plug_lines"),
 ]
 
 
