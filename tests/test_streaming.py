@@ -127,6 +127,7 @@ FOLDER_STREAMS = [
     (streams.hourly_load_stream, "plug_lines"),
     (streams.message_ingest_stream, "envelopes"),
     (streams.plug_csv_stream, "plug_lines"),
+    (streams.stream_avg_load_per_plug, "shard_docs"),
 ]
 
 
