@@ -128,6 +128,7 @@ FOLDER_STREAMS = [
     (streams.message_ingest_stream, "envelopes"),
     (streams.plug_csv_stream, "plug_lines"),
     (streams.stream_avg_load_per_plug, "shard_docs"),
+    (streams.stream_shard_counts, "shard_docs"),
 ]
 
 
