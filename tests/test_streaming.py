@@ -129,6 +129,7 @@ FOLDER_STREAMS = [
     (streams.plug_csv_stream, "plug_lines"),
     (streams.stream_avg_load_per_plug, "shard_docs"),
     (streams.stream_shard_counts, "shard_docs"),
+    (streams.stream_work_per_house, "shard_docs"),
 ]
 
 
