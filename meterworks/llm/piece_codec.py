@@ -17,11 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.words import range_hashes, slices, text_bytes
+from meterworks.llm.words import range_hashes, ranges, slices, text_bytes
 
 SPACE = "▁"  # how pieces write a space
 NONE = np.int64(1 << 40)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000  # in each task; beyond that, it starts over
 
 
 class Merges(NamedTuple):
@@ -279,11 +279,13 @@ def decode_texts(docs: DataFrame, ids_col: str = "ids", text_col: str = "text",
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(ids_col)
-            flat = column.flatten().to_numpy(zero_copy_only=False)
-            stops = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
-            starts = np.concatenate(([0], stops[:-1]))
-            texts = [decode_ids(flat[a:b], model.value.pieces) for a, b in zip(starts, stops, strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.string())], [*names, text_col])
+            lengths = pc.fill_null(pc.list_value_length(batch.column(ids_col)), 0).to_numpy(zero_copy_only=False)
+            for start, stop in ranges(lengths * np.int64(4)):
+                part = batch.slice(start, stop - start)
+                flat = part.column(ids_col).flatten().to_numpy(zero_copy_only=False)
+                stops = np.cumsum(lengths[start:stop])
+                starts = np.concatenate(([0], stops[:-1]))
+                texts = [decode_ids(flat[a:b], model.value.pieces) for a, b in zip(starts, stops, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(texts, pa.string())], [*names, text_col])
 
     return docs.mapInArrow(decode, schema)

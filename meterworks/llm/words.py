@@ -96,12 +96,15 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
     A longer text gets a range of its own.
     """
-    if not len(texts):
-        return
-    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    ends = np.cumsum(lengths, dtype=np.int64)
+    if len(texts):
+        yield from ranges(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+
+
+def ranges(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Row ranges of about a megabyte each, from the bytes of every row."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield start, stop

@@ -191,3 +191,16 @@ def test_codec_when_hashes_are_equal(monkeypatch):
     monkeypatch.setattr(piece_codec, "range_hashes", lambda data, begin, end: (end - begin).astype(np.uint64))
     again = encoder.encode(texts)
     assert ids.tolist() == again[0].tolist() and offsets.tolist() == again[1].tolist()
+
+
+def test_codec_keeps_few_words():
+    """A task with ever new words starts its memory over, and the ids stay right."""
+    from meterworks.llm import piece_codec
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder = piece_codec.Encoder(piece_codec.load_merges(file.read()))
+    texts = pa.array(["one two three two"])
+    ids = encoder.encode(texts)[0].tolist()
+    encoder.slots |= {b"%d" % i: 0 for i in range(400_000)}  # made-up words
+    assert encoder.encode(texts)[0].tolist() == ids
+    assert len(encoder.slots) == 3
