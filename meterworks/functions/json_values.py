@@ -11,9 +11,11 @@ the payload breaks the array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.functions.binding import bind
+
 _END_MARK = "~meterworks:end-of-payload~"
 
 OBJECT = "object"
@@ -24,17 +26,16 @@ STRING = "string"
 NULL = "null"
 
 
-def parse_one_json(text: Column) -> Column:
-    """Variant of the text when it is exactly one JSON document, else SQL NULL.
+def parse_one_json(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add `name`: the variant of a text that is exactly one JSON document, else SQL NULL.
 
-    JSON `null` parses to a variant null (see `json_kind`).
+    JSON `null` parses to a variant null (see `json_kind`). Every text is parsed once.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(
-        (F.array_size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == F.lit(_END_MARK)),
-        items[0],
-    )
+    df = bind(df, {"_items": F.try_variant_get(wrapped, "$", "array<variant>")})
+    items = F.col("_items")
+    whole = (F.array_size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == F.lit(_END_MARK))
+    return bind(df, {name: F.when(whole, items[0])}).drop("_items")
 
 
 # Leading word of `schema_of_variant` -> JSON kind.
@@ -52,6 +53,7 @@ _KIND_BY_TYPE = {
     "FLOAT": NUMBER,
     "DECIMAL": NUMBER,
 }
+_NUMBER_TYPE = rf"^({'|'.join(name for name, kind in _KIND_BY_TYPE.items() if kind == NUMBER)})\b"
 
 
 def json_kind(v: Column) -> Column:
@@ -60,7 +62,7 @@ def json_kind(v: Column) -> Column:
     The variant is referenced once, so the expression stays small when `v` is large.
     """
     lookup = F.create_map(*[F.lit(x) for pair in _KIND_BY_TYPE.items() for x in pair])
-    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    head = F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
     return F.try_element_at(lookup, head)
 
 
@@ -97,12 +99,12 @@ def has_key(m: Column, name: str) -> Column:
 
 def text_value(v: Column) -> Column:
     """The JSON value as text when it is a JSON string, else NULL."""
-    return F.when(json_kind(v) == STRING, F.variant_get(v, "$", "string"))
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def number_value(v: Column) -> Column:
     """The JSON value as double when it is a JSON number, else NULL."""
-    return F.when(json_kind(v) == NUMBER, F.try_variant_get(v, "$", "double"))
+    return F.when(F.schema_of_variant(v).rlike(_NUMBER_TYPE), F.try_variant_get(v, "$", "double"))
 
 
 def variant_of_text(text: Column) -> Column:

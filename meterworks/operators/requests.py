@@ -39,7 +39,7 @@ def with_defaults(doc: Column, now_text: Column) -> Column:
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add `parsed` (variant or NULL) and `body_kind` (JSON kind, NULL when not JSON)."""
-    df = bind(requests, {"parsed": J.parse_one_json(F.col("body"))})
+    df = J.parse_one_json(requests, "parsed", F.col("body"))
     return bind(df, {"body_kind": J.json_kind(F.col("parsed"))})
 
 

@@ -135,12 +135,6 @@ def copy_differences(source: DataFrame, target: DataFrame) -> DataFrame:
     return rows.select("_id", "action", F.col("s.shard").alias("shard"), F.col("t.shard").alias("target_shard"))
 
 
-def _whole_number(v: Column, sql_type: str) -> Column:
-    """A JSON number with no fraction, as `sql_type`; NULL otherwise (1.9 does not convert)."""
-    num = J.number_value(v)
-    return F.when(num == F.floor(num), F.try_variant_get(v, "$", sql_type))
-
-
 def stored_documents(df: DataFrame, doc_col: str = "document", keep: Sequence[str] = ()) -> DataFrame:
     """The stored columns from a map<string,variant> document plus `_id`, `ingest_ts` and `shard`.
 
@@ -150,19 +144,13 @@ def stored_documents(df: DataFrame, doc_col: str = "document", keep: Sequence[st
     value of the right kind there; `doc` is the whole document as JSON text.
     """
     m = F.col(doc_col)
-    df = bind(df, {"_doc_v": F.to_variant_object(m)})
-    v = F.col("_doc_v")
-    copies = {
-        "sensorType": J.text_value(J.field(v, "sensorType")),
-        "ts": J.text_value(J.field(v, "ts")),
-        "value": J.number_value(J.field(v, "value")),
-        "device_id": J.text_value(J.field(v, "device_id")),
-        "source": J.text_value(J.field(v, "source")),
-        "house_id": _whole_number(J.field(v, "house_id"), "bigint"),
-        "household_id": _whole_number(J.field(v, "household_id"), "bigint"),
-        "plug_id": _whole_number(J.field(v, "plug_id"), "bigint"),
-        "property": _whole_number(J.field(v, "property"), "int"),
-        "doc": F.to_json(v),
-    }
-    df = df.select("_id", "ingest_ts", "shard", *[c.alias(k) for k, c in copies.items()], *keep)
-    return df.select(*STORED_COLUMNS, *keep)
+    whole = {"house_id": "bigint", "household_id": "bigint", "plug_id": "bigint", "property": "int"}
+    # Bound in turn: one step for all fields would be too long for the JVM to compile.
+    df = bind(df, {f"_{name}": J.text_value(m[name]) for name in ("sensorType", "ts", "device_id", "source")})
+    df = bind(df, {f"_{name}": J.number_value(m[name]) for name in ("value", *whole)})
+    number = {name: F.col(f"_{name}") for name in whole}  # one with a fraction does not convert
+    df = bind(df, {f"_{name}": F.when(number[name] == F.floor(number[name]), F.try_variant_get(m[name], "$", sql_type))
+                   for name, sql_type in whole.items()})
+    df = bind(df, {"_doc": F.to_json(F.to_variant_object(m))})
+    own = ["_id", "ingest_ts", "shard"]
+    return df.select(*[c if c in own else F.col(f"_{c}").alias(c) for c in STORED_COLUMNS], *keep)
